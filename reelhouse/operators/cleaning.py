@@ -83,17 +83,18 @@ def normalize_columns(
     upper: Iterable[str] = (),
     lower: Iterable[str] = (),
     loaded_at: Column | None = None,
+    untouched: Iterable[str] = (),
 ) -> DataFrame:
     """Trim every string column (Unicode white space), fold the named ones, stamp ``_loaded_at``.
 
     Column order is kept; ``_loaded_at`` is appended. ``loaded_at`` defaults to the query's
-    local timestamp, the same on every row.
+    local timestamp, the same on every row. Columns in ``untouched`` pass through as they are.
     """
-    upper, lower = set(upper), set(lower)
+    upper, lower, untouched = set(upper), set(lower), set(untouched)
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, StringType):
+        if isinstance(f.dataType, StringType) and f.name not in untouched:
             c = utrim(c)
             if f.name in upper:
                 c = F.upper(c)

@@ -12,10 +12,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators.history import VersionedTable
 from reelhouse.plans import base as B
+from reelhouse.plans import catalog as CAT
+from reelhouse.plans import checks as C
+from reelhouse.plans import history as H
 from reelhouse.plans import kpis as K
+from reelhouse.plans import reports as R
 from reelhouse.plans import star
+from reelhouse.plans import warehouse as W
 from reelhouse.plans.context import Models
+from reelhouse.sources import landing as L
+from reelhouse.sources.files import fresh_dir
+from reelhouse.sources.schemas import FEEDS
 
 AS_OF = star.AS_OF
 
@@ -215,3 +224,171 @@ def filtered_dashboard_kpis(spark: SparkSession, root: str, **filters) -> DataFr
 
 def series_binge_ranking(spark: SparkSession, root: str) -> DataFrame:
     return K.series_binge_ranking(Models(spark, root).dim_series)
+
+
+# -- data quality and reports ------------------------------------------------------------------
+
+def _latest_all(m: Models) -> dict[str, DataFrame]:
+    return {feed: m.latest(feed) for feed in FEEDS}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every column of each feed's latest snapshot."""
+    return C.not_null_report(_latest_all(Models(spark, root)))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Raw key values repeated within each feed's latest snapshot."""
+    return C.unique_report(_latest_all(Models(spark, root)))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared lists in the cleaned catalogue, accounts and mentions."""
+    m = Models(spark, root)
+    return C.accepted_values_report(
+        {"base_contents": m.contents, "base_users": m.users, "base_social_mentions": m.mentions}
+    )
+
+
+def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with an age outside 13..70 and sessions with completion outside 0..1."""
+    m = Models(spark, root)
+    return C.accepted_range_report({"base_users": m.users, "viewing_enriched": m.enriched})
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned sessions whose account or episode has no cleaned parent row."""
+    m = Models(spark, root)
+    return C.relationships_report(m.logs, m.users, m.contents)
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse rule suite over the models, one report row per rule (unpublished run:
+    the models are evaluated in place; ``build_warehouse`` runs it on published tables)."""
+    m = Models(spark, root)
+    models = {
+        "base_contents": m.contents, "base_users": m.users, "base_viewing_logs": m.logs,
+        "base_social_mentions": m.mentions, "viewing_enriched": m.enriched,
+        "dim_users": star.dim_users(m.users, AS_OF),
+        "dim_content": star.dim_content(m.contents, m.enriched, m.mentions),
+        "dim_series": m.dim_series, "dim_devices": star.dim_devices(m.logs),
+        "dim_date": star.dim_date(spark), "fct_viewings": star.fct_viewings(m.enriched, m.contents),
+    }
+    return C.quality_report(spark, models)
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Latest-snapshot rows that cleaning rejects or supersedes, with the reason, written as a
+    table beside the base models (``out_root``, default a fresh folder under the checkpoint
+    root) and read back."""
+    df = R.quarantine_invalid_rows(_latest_all(Models(spark, root)))
+    target = out_root or fresh_dir(spark, "quarantine")
+    return VersionedTable(spark, f"{target}/quarantine").commit(df)
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed keys with several valid rows, with copies and distinct versions."""
+    return R.duplicate_key_report(_latest_all(Models(spark, root)))
+
+
+def fact_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned sessions that do not reach the fact, with the first reason."""
+    m = Models(spark, root)
+    return R.fact_coverage_report(
+        m.logs, m.users, m.contents, users_bound=m.latest("users"), contents_bound=m.latest("contents")
+    )
+
+
+def source_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF, max_age_days: int = 1) -> DataFrame:
+    """Latest snapshot, its age and row count per raw feed."""
+    m = Models(spark, root)
+    return R.source_freshness({f: m.raw(f) for f in FEEDS}, as_of, max_age_days)
+
+
+# -- cleaning rules and catalogue operators -------------------------------------------------
+
+def standardize_device_labels(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.standardize_device_labels(Models(spark, root).logs)
+
+
+def standardize_countries(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.standardize_countries(Models(spark, root).users)
+
+
+def fill_series_name(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.fill_series_name(Models(spark, root).contents)
+
+
+def match_mentions_by_title(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return CAT.match_mentions_by_title(m.mentions, m.contents)
+
+
+def strip_mention_html(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.strip_mention_html(Models(spark, root).mentions)
+
+
+def user_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.user_age_band(Models(spark, root).users)
+
+
+def sample_show_titles(spark: SparkSession, root: str, n: int = 30, seed: int = 0) -> DataFrame:
+    return CAT.sample_show_titles(Models(spark, root).title_list(), n, seed)
+
+
+def episode_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.episode_identifiers(Models(spark, root).contents)
+
+
+def episodes_by_series(spark: SparkSession, root: str) -> DataFrame:
+    return CAT.episodes_by_series(Models(spark, root).contents)
+
+
+# -- snapshot history ------------------------------------------------------------------------
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts added, removed or changed between the two newest user snapshots."""
+    return H.snapshot_changes(Models(spark, root).stg("users"))
+
+
+def users_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Type-2 account history written as a table (default: a fresh folder under the
+    checkpoint root) and read back."""
+    df = H.users_history(Models(spark, root).stg("users"))
+    target = out_root or fresh_dir(spark, "users_history")
+    return VersionedTable(spark, f"{target}/users_history").commit(df)
+
+
+def incremental_session_upsert(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Sessions table built from the previous snapshot, then upserted with the newest one."""
+    stg = Models(spark, root).stg("viewing_logs")
+    newer, older = H.latest_days(stg, 2)
+    target = out_root or fresh_dir(spark, "sessions")
+    return H.incremental_session_upsert(VersionedTable(spark, f"{target}/sessions"), stg, older, newer)
+
+
+def late_session_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions first seen in the newest snapshot that started before the previous one."""
+    stg = Models(spark, root).stg("viewing_logs")
+    newer, older = H.latest_days(stg, 2)
+    return H.late_session_report(stg, older, newer)
+
+
+# -- landing and the full build -------------------------------------------------------------
+
+def ingest_daily_snapshot(
+    spark: SparkSession, root: str, out_root: str | None = None, day: dt.date = AS_OF
+) -> DataFrame:
+    """Land ``day``'s rows of the four feeds as dated CSV / JSON Lines partitions under
+    ``out_root`` (default: a fresh folder under the checkpoint root) and report them."""
+    m = Models(spark, root)
+    target = out_root or fresh_dir(spark, "landing")
+    return L.ingest_daily_snapshot(spark, {f: m.raw(f) for f in FEEDS}, target, day)
+
+
+def build_warehouse(
+    spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Full refresh of every model and the checks; returns per-model row counts."""
+    target = out_root or fresh_dir(spark, "warehouse")
+    return W.build_warehouse(spark, Models(spark, root, as_of=as_of), target, as_of).report

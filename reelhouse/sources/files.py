@@ -3,6 +3,7 @@ paths behave alike. They touch metadata and marker files only, never table data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,21 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir`` or the
-    SparkContext's checkpoint directory). Jobs keep their intermediate tables there."""
+    SparkContext's checkpoint directory). Jobs keep their intermediate tables there.
+
+    Only a local-mode session without one gets a new temporary folder; on a cluster an unset
+    checkpoint folder is an error, since a machine-local folder is not shared.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
 
 

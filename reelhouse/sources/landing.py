@@ -58,9 +58,20 @@ def day_dir(root: str, source: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/{source}/ingestion_date={day.isoformat()}"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def with_byte_order_mark(df: DataFrame) -> DataFrame:
+    """Prefix the first column name with U+FEFF, so every header line (and file) starts with a
+    UTF-8 byte-order mark. Readers ignore header names, so the data reads back unchanged."""
+    first = df.columns[0]
+    return df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+
+
+def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     """UTF-8 CSV with a header; NULL and empty strings stay distinct; white space kept."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    data = with_byte_order_mark(df) if byte_order_mark else df
+    data.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
@@ -68,6 +79,30 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
 
 
+def land_snapshots(df: DataFrame, root: str, source: str, byte_order_mark: bool = False) -> str:
+    """Publish every snapshot day present in ``df`` (by its ``ingestion_date``) in one write.
+
+    Dynamic partition overwrite replaces exactly the days being written and keeps the others.
+    Each task writes the days its rows belong to, so no day is funnelled through one task.
+    """
+    cols = [f.name for f in schemas.FEEDS[source].fields]
+    data = df.select(*cols, "ingestion_date")
+    csv = schemas.LANDING_FORMAT[source] == "csv"
+    if csv and byte_order_mark:
+        data = with_byte_order_mark(data)
+    writer = (
+        data.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingestion_date")
+    )
+    target = f"{root.rstrip('/')}/{source}"
+    if csv:
+        writer.options(**CSV_WRITE_OPTIONS).csv(target)
+    else:
+        writer.options(**JSON_WRITE_OPTIONS).json(target)
+    return target
+
+
 def land_snapshot(df: DataFrame, root: str, source: str, day: dt.date) -> str:
     """Publish one day of one source, replacing only that day's folder; returns the folder.
 

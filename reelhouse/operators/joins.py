@@ -22,15 +22,19 @@ _ROW_OVERHEAD = 24
 _FIELD_BYTES = 8
 
 
-def measured_bytes(df: DataFrame, columns: Sequence[str] | None = None) -> int:
-    """Upper bound, in bytes, of ``df`` held as unsafe rows: one aggregate pass over it."""
+def row_bytes(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """Per-row upper bound, in bytes, of the row held as an unsafe row (an expression)."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     strings = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 7
                for f in fields if isinstance(f.dataType, StringType)]
-    per_row = _ROW_OVERHEAD + _FIELD_BYTES * len(fields)
-    string_sum = F.sum(sum(strings[1:], strings[0])) if strings else F.lit(0)
-    row = df.agg(F.count(F.lit(1)).alias("n"), string_sum.alias("s")).first()
-    return int(row["n"]) * per_row + int(row["s"] or 0)
+    fixed = F.lit(_ROW_OVERHEAD + _FIELD_BYTES * len(fields))
+    return sum(strings, fixed)
+
+
+def measured_bytes(df: DataFrame, columns: Sequence[str] | None = None) -> int:
+    """Upper bound, in bytes, of ``df`` held as unsafe rows: one aggregate pass over it."""
+    row = df.agg(F.sum(row_bytes(df, columns)).alias("s")).first()
+    return int(row["s"] or 0)
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -48,14 +52,18 @@ def broadcast_if_fits(
     df: DataFrame,
     bound_from: DataFrame | None = None,
     max_bytes: int | None = None,
+    measured: int | None = None,
 ) -> DataFrame:
-    """``broadcast(df)`` when its measured size (or that of ``bound_from``) is within the limit.
+    """``broadcast(df)`` when its measured size is within the limit.
 
-    Otherwise ``df`` is returned unchanged and Spark plans a shuffle join.
+    The size is ``measured`` when the caller already knows an upper bound, else it is measured
+    on ``bound_from`` (a superset of ``df``) or on ``df`` itself. Beyond the limit ``df`` is
+    returned unchanged and Spark plans a shuffle join.
     """
-    probe = bound_from if bound_from is not None else df
     limit = max_bytes if max_bytes is not None else broadcast_limit(df)
-    if measured_bytes(probe) <= limit:
+    if measured is None:
+        measured = measured_bytes(bound_from if bound_from is not None else df)
+    if measured <= limit:
         return F.broadcast(df)
     return df
 

@@ -295,7 +295,8 @@ def fact_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sessions that do not reach the fact, with the first reason."""
     m = Models(spark, root)
     return R.fact_coverage_report(
-        m.logs, m.users, m.contents, users_bound=m.latest("users"), contents_bound=m.latest("contents")
+        m.logs, m.users, m.contents,
+        users_bytes=m.latest_bytes("users"), contents_bytes=m.latest_bytes("contents"),
     )
 
 

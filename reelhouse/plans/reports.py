@@ -80,17 +80,20 @@ def fact_coverage_report(
     logs: DataFrame,
     users: DataFrame,
     contents: DataFrame,
-    users_bound: DataFrame | None = None,
-    contents_bound: DataFrame | None = None,
+    users_bytes: int | None = None,
+    contents_bytes: int | None = None,
     calendar_start: dt.date = CALENDAR_START,
     calendar_end: dt.date = CALENDAR_END,
 ) -> DataFrame:
     """Cleaned sessions absent from the fact, with the first reason that drops them:
-    'unknown_user', 'unknown_content', 'missing_device' or 'off_calendar'."""
+    'unknown_user', 'unknown_content', 'missing_device' or 'off_calendar'.
+
+    ``*_bytes`` are known upper bounds of the key sides' sizes; without them each side is
+    measured before it may be broadcast."""
     uk = users.select(F.col("user_id").alias("__uid"), F.lit(True).alias("__user_ok"))
     ck = contents.select(F.col("content_id").alias("__cid"), F.lit(True).alias("__content_ok"))
-    uk = broadcast_if_fits(uk, bound_from=(users_bound if users_bound is not None else users).select("user_id"))
-    ck = broadcast_if_fits(ck, bound_from=(contents_bound if contents_bound is not None else contents).select("content_id"))
+    uk = broadcast_if_fits(uk, measured=users_bytes)
+    ck = broadcast_if_fits(ck, measured=contents_bytes)
     s = logs.select("session_id", "user_id", "content_id", "device_type", "os", "start_timestamp")
     j = s.join(uk, s["user_id"] == uk["__uid"], "left").join(ck, s["content_id"] == ck["__cid"], "left")
     day = F.to_date("start_timestamp")

@@ -46,11 +46,14 @@ def viewing_enriched(
     contents: DataFrame,
     users_bound: DataFrame | None = None,
     contents_bound: DataFrame | None = None,
+    users_bytes: int | None = None,
+    contents_bytes: int | None = None,
 ) -> DataFrame:
     """Sessions inner-joined to their account and episode, with minutes, completion and keys.
 
-    ``logs``, ``users`` and ``contents`` are the base models. ``*_bound`` are optional cheaper
-    supersets used to measure the broadcast size of each side.
+    ``logs``, ``users`` and ``contents`` are the base models. Each side is broadcast only when
+    its size is within the limit: ``*_bytes`` is a known upper bound, else the size is measured
+    on ``*_bound`` (a cheaper superset, such as the raw latest snapshot) or on the side itself.
     """
     u = users.select(
         "user_id",
@@ -64,8 +67,13 @@ def viewing_enriched(
     )
     u_cols = ["user_id", "country", "age", "registration_date"]
     c_cols = c.columns
-    u = broadcast_if_fits(u, bound_from=(users_bound if users_bound is not None else users).select(*u_cols))
-    c = broadcast_if_fits(c, bound_from=(contents_bound if contents_bound is not None else contents).select(*c_cols))
+    u = broadcast_if_fits(
+        u, bound_from=(users_bound if users_bound is not None else users).select(*u_cols), measured=users_bytes
+    )
+    c = broadcast_if_fits(
+        c, bound_from=(contents_bound if contents_bound is not None else contents).select(*c_cols),
+        measured=contents_bytes,
+    )
     sessions = logs.select(
         "session_id", "user_id", "content_id", "start_timestamp", "end_timestamp",
         "watch_duration_seconds", "device_type", "os",

@@ -84,7 +84,7 @@ def build_warehouse(
         "viewing_enriched",
         star.viewing_enriched(
             logs, users, contents,
-            users_bound=models.latest("users"), contents_bound=models.latest("contents"),
+            users_bytes=models.latest_bytes("users"), contents_bytes=models.latest_bytes("contents"),
         ),
     )
     table("dim_users", star.dim_users(users, as_of))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.history import VersionedTable
+from reelhouse.plans import approx as A
 from reelhouse.plans import base as B
 from reelhouse.plans import catalog as CAT
 from reelhouse.plans import checks as C
@@ -393,3 +394,20 @@ def build_warehouse(
     """Full refresh of every model and the checks; returns per-model row counts."""
     target = out_root or fresh_dir(spark, "warehouse")
     return W.build_warehouse(spark, Models(spark, root, as_of=as_of), target, as_of).report
+
+
+# -- approximate KPIs ------------------------------------------------------------------------
+
+def approx_daily_unique_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct viewers per day and episode, and per day."""
+    return A.approx_daily_unique_viewers(Models(spark, root).enriched)
+
+
+def approx_completion_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of completion per genre."""
+    return A.approx_completion_percentiles(Models(spark, root).enriched)
+
+
+def approx_top_programmes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The most played episodes by a frequent-items sketch."""
+    return A.approx_top_programmes(Models(spark, root).enriched, k)

@@ -17,6 +17,7 @@ from reelhouse.plans import approx as A
 from reelhouse.plans import base as B
 from reelhouse.plans import catalog as CAT
 from reelhouse.plans import checks as C
+from reelhouse.plans import graph as G
 from reelhouse.plans import history as H
 from reelhouse.plans import kpis as K
 from reelhouse.plans import reports as R
@@ -411,3 +412,10 @@ def approx_completion_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_programmes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The most played episodes by a frequent-items sketch."""
     return A.approx_top_programmes(Models(spark, root).enriched, k)
+
+
+# -- co-viewing graph ------------------------------------------------------------------------
+
+def series_co_viewing_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank and neighbour count of every series on the shared-viewer graph."""
+    return G.series_co_viewing_rank(spark, Models(spark, root).enriched)

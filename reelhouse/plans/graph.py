@@ -13,18 +13,35 @@ generated, so a user who watched every series costs no more than their own incid
 
 Each iteration is one narrow pass over the per-user series lists (checkpointed) with the rank
 vector broadcast, and brings back one partial sum per series: the vector is catalogue-sized.
+
+Audience components need the exact number of shared viewers of every linked pair, so there the
+co-occurrence matrix A^T A is computed as a matrix product: each task adds its users' outer
+products into a dense catalogue x catalogue accumulator (row tiles of it when the catalogue is
+large) and emits only the non-zero cells, which a shuffle sums. No row per pair and user is ever
+produced; the shuffle is bounded by the catalogue squared per task. Components then come from
+min-label propagation over the linked pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.sources.files import checkpoint_root
+
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
+MIN_SHARED_VIEWERS = 25
+
+# Cells of one task's co-occurrence accumulator (int32: 64 MiB) and pair indices generated at
+# once while filling it.
+TILE_CELLS = 1 << 24
+PAIR_CHUNK = 1 << 22
 
 
 def series_incidence(S: DataFrame) -> DataFrame:
@@ -123,9 +140,148 @@ def weighted_pagerank(
 
 def series_co_viewing_rank(spark: SparkSession, S: DataFrame) -> DataFrame:
     """(series_name, pagerank, degree) for every series name with sessions."""
+    checkpoint_root(spark)
     inc = series_incidence(S).checkpoint()
     ranks = weighted_pagerank(spark, inc)
     degrees = neighbour_counts(inc)
     return ranks.join(degrees, "series_name", "left").select(
         "series_name", "pagerank", F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree")
     )
+
+
+# -- audience components ---------------------------------------------------------------------
+
+def _co_counts(lo: int, hi: int, n: int, pair_chunk: int):
+    """Per partition of (user, series indices) rows: the users' co-occurrence counts for row
+    series lo..hi-1 (0-based) against every later series, as (i, j, c) cells with i < j."""
+    rows = hi - lo
+
+    def add_pairs(acc, flat, lengths):
+        # Every ordered pair (a, b) of series of the same user, generated for one chunk of users.
+        rep = np.repeat(lengths, lengths)
+        a = np.repeat(flat, rep)
+        first = np.repeat(np.repeat(np.cumsum(lengths) - lengths, lengths), rep)
+        offset = np.arange(rep.sum()) - np.repeat(np.cumsum(rep) - rep, rep)
+        b = flat[first + offset]
+        keep = (a >= lo) & (a < hi) & (b > a)
+        cells, counts = np.unique((a[keep] - lo) * n + b[keep], return_counts=True)
+        acc.ravel()[cells] += counts.astype(np.int32)
+
+    def run(batches):
+        acc = np.zeros((rows, n), dtype=np.int32)
+        for batch in batches:
+            items = [np.sort(np.asarray(v, dtype=np.int64) - 1) for v in batch["items"]]
+            lengths = np.array([len(v) for v in items], dtype=np.int64)
+            start = 0
+            while start < len(items):
+                if lengths[start] ** 2 > pair_chunk:
+                    # A user with very many series: add the outer product block directly.
+                    v = items[start]
+                    r = v[(v >= lo) & (v < hi)]
+                    if len(r):
+                        acc[np.ix_(r - lo, v)] += (v[None, :] > r[:, None]).astype(np.int32)
+                    start += 1
+                    continue
+                stop = start + 1
+                total = lengths[start] ** 2
+                while stop < len(items) and total + lengths[stop] ** 2 <= pair_chunk:
+                    total += lengths[stop] ** 2
+                    stop += 1
+                if total:
+                    add_pairs(acc, np.concatenate(items[start:stop]), lengths[start:stop])
+                start = stop
+        i, j = np.nonzero(acc)
+        yield pd.DataFrame({"i": i + lo + 1, "j": j + 1, "c": acc[i, j].astype(np.int64)})
+
+    return run
+
+
+def shared_viewer_pairs(
+    spark: SparkSession,
+    incidence: DataFrame,
+    min_shared: int,
+    tile_cells: int = TILE_CELLS,
+    pair_chunk: int = PAIR_CHUNK,
+) -> DataFrame:
+    """(i, j, shared) for series indices i < j watched by at least ``min_shared`` common users.
+
+    The catalogue size n sets the row tiles: each tile of rows keeps at most ``tile_cells``
+    cells per task, and the tiles run as one union job over the checkpointed per-user series lists.
+    """
+    checkpoint_root(spark)
+    adjacency = incidence.groupBy("user_id").agg(F.collect_list("idx").alias("items")).checkpoint()
+    n = incidence.agg(F.max("idx")).first()[0] or 0
+    if n == 0:
+        return spark.createDataFrame([], "i long, j long, shared long")
+    tile = max(1, tile_cells // n)
+    parts = [
+        adjacency.select("items").mapInPandas(
+            _co_counts(lo, min(lo + tile, n), n, pair_chunk), "i long, j long, c long"
+        )
+        for lo in range(0, n, tile)
+    ]
+    cells = reduce(DataFrame.unionAll, parts)
+    return (
+        cells.groupBy("i", "j")
+        .agg(F.sum("c").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node (string order) reachable from each node over the
+    undirected ``edges`` (a, b), by min-label propagation with pointer jumping.
+
+    Each round a node takes the smallest label among itself and its neighbours, then the label
+    of its label; rounds stop when no label changes. Labels are checkpointed every round so the
+    plan stays one round long.
+    """
+    checkpoint_root(spark)
+    links = (
+        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    while True:
+        offered = links.join(labels, links.src == labels.node).select(
+            F.col("dst").alias("node"), "component"
+        )
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        hop = labels.select(F.col("node").alias("component"), F.col("component").alias("hop"))
+        jumped = spread.join(hop, "component", "left").select(
+            "node", F.least("component", F.coalesce("hop", "component")).alias("component")
+        ).checkpoint()
+        changed = (
+            jumped.alias("n").join(labels.alias("o"), "node")
+            .where(F.col("n.component") != F.col("o.component"))
+            .limit(1)
+            .count()
+        )
+        labels = jumped
+        if changed == 0:
+            return labels
+
+
+def series_audience_components(
+    spark: SparkSession, S: DataFrame, min_shared: int = MIN_SHARED_VIEWERS
+) -> DataFrame:
+    """(series_name, component, component_size): series linked when at least ``min_shared``
+    distinct users watched both, grouped into connected components named by their smallest
+    series name. A series with no link is its own component."""
+    checkpoint_root(spark)
+    inc = series_incidence(S).checkpoint()
+    names = inc.select("idx", "series_name").distinct()
+    pairs = shared_viewer_pairs(spark, inc, min_shared)
+    edges = (
+        pairs.join(names.select(F.col("idx").alias("i"), F.col("series_name").alias("a")), "i")
+        .join(names.select(F.col("idx").alias("j"), F.col("series_name").alias("b")), "j")
+        .select("a", "b")
+    )
+    labels = connected_components(spark, names.select(F.col("series_name").alias("node")), edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("series_name"), "component", F.col("component_size").cast("long")
+    )

@@ -52,6 +52,7 @@ SESSION_KPIS = (
     "daily_active_users", "device_share", "peak_hours", "return_rate", "weekly_cohort_retention",
     "genre_age_affinity", "monthly_content_summary", "audience_overview", "audience_by_country",
     "audience_by_age_band", "audience_by_tenure", "filtered_dashboard_kpis", "consecutive_binge_watchers",
+    "series_audience_components",
 )
 for _name in SESSION_KPIS:
     DEPENDS[_name] = ("viewing_enriched",)

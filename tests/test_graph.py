@@ -54,3 +54,75 @@ def test_pagerank_and_degree_match_brute_force(spark, seed):
     for s, (rank, degree) in expected.items():
         assert got_rank[s] == pytest.approx(rank, abs=1e-9), s
         assert got_deg[s] == degree, s
+
+
+def brute_force_components(pairs, min_shared):
+    series = sorted({s for _, s in pairs})
+    viewers = {s: {u for u, t in pairs if t == s} for s in series}
+    parent = {s: s for s in series}
+
+    def find(s):
+        while parent[s] != s:
+            s = parent[s]
+        return s
+
+    for i, a in enumerate(series):
+        for b in series[i + 1:]:
+            if len(viewers[a] & viewers[b]) >= min_shared:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for s in series:
+        members.setdefault(find(s), []).append(s)
+    return {s: (min(members[find(s)]), len(members[find(s)])) for s in series}
+
+
+@pytest.mark.parametrize(
+    "seed,min_shared,tile_cells,pair_chunk",
+    [(0, 3, 1 << 24, 1 << 22), (1, 2, 20, 1 << 22), (2, 4, 1 << 24, 10), (3, 1, 7, 6)],
+)
+def test_audience_components_match_brute_force(spark, seed, min_shared, tile_cells, pair_chunk):
+    from reelhouse.plans.graph import connected_components, shared_viewer_pairs
+
+    rnd = random.Random(seed)
+    series = [f"S{i}" for i in range(12)] + ["Émile", "Zoé", "a"]  # non-ASCII names sort by code point
+    pairs = set()
+    for u in range(80):
+        k = rnd.choice([1, 2, 2, 3, 4]) if u else len(series)  # user 0 watches every series
+        for s in rnd.sample(series, k):
+            pairs.add((f"u{u}", s))
+    pairs.add(("loner", "S_alone"))
+    S = spark.createDataFrame(sorted(pairs), "user_id string, series_name string")
+    inc = series_incidence(S)
+    names = {r["idx"]: r["series_name"] for r in inc.select("idx", "series_name").distinct().collect()}
+    got_pairs = {
+        (names[r["i"]], names[r["j"]]): r["shared"]
+        for r in shared_viewer_pairs(spark, inc, min_shared, tile_cells, pair_chunk).collect()
+    }
+    viewers = {}
+    for u, s in pairs:
+        viewers.setdefault(s, set()).add(u)
+    expected_pairs = {}
+    for a in viewers:
+        for b in viewers:
+            shared = len(viewers[a] & viewers[b])
+            if a < b and shared >= min_shared:
+                expected_pairs[(a, b)] = shared
+    assert got_pairs == expected_pairs
+
+    edges = spark.createDataFrame(sorted(expected_pairs), "a string, b string")
+    nodes = spark.createDataFrame([(s,) for s in sorted(viewers)], "node string")
+    got = {r["node"]: r["component"] for r in connected_components(spark, nodes, edges).collect()}
+    expected = brute_force_components(sorted(pairs), min_shared)
+    assert got == {s: c for s, (c, _) in expected.items()}
+
+
+def test_audience_components_of_a_chain_take_the_smallest_name(spark):
+    from reelhouse.plans.graph import connected_components
+
+    # A long path whose smallest name sits at one end: labels must travel the whole chain.
+    chain = [f"n{i:02d}" for i in range(30, 0, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a string, b string")
+    nodes = spark.createDataFrame([(s,) for s in chain + ["z_alone"]], "node string")
+    got = {r["node"]: r["component"] for r in connected_components(spark, nodes, edges).collect()}
+    assert got == {**{s: "n01" for s in chain}, "z_alone": "z_alone"}

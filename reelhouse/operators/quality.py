@@ -157,13 +157,26 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequ
             )
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA).withColumn("status", F.lit("pass"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = union_all(parts)
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     return report.withColumn("status", status)
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union DataFrames of one column layout as a balanced tree.
+
+    A chain of n unions re-analyses the growing plan n times; pairing halves keeps the
+    analysis work near n log n. The optimizer flattens the tree into one Union either way.
+    """
+    level = list(parts)
+    while len(level) > 1:
+        paired = [level[i].union(level[i + 1]) for i in range(0, len(level) - 1, 2)]
+        if len(level) % 2:
+            paired.append(level[-1])
+        level = paired
+    return level[0]
+
+
 class QualityCheckError(RuntimeError):
     """Raised when an error-level rule has failures."""
 

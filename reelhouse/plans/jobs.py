@@ -266,7 +266,12 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse rule suite over the models, one report row per rule (unpublished run:
-    the models are evaluated in place; ``build_warehouse`` runs it on published tables)."""
+    the models are evaluated in place; ``build_warehouse`` runs it on published tables).
+
+    The report is one plan, so the rules that read the same model share its shuffle stages
+    (adaptive execution reuses identical exchanges) instead of re-running its cleaning and
+    joins once per rule.
+    """
     m = Models(spark, root)
     models = {
         "base_contents": m.contents, "base_users": m.users, "base_viewing_logs": m.logs,

@@ -11,8 +11,9 @@ generated, so a user who watched every series costs no more than their own incid
   itself: each user's series become a bitmap, the bitmaps are OR-ed per series and their bits
   counted (Spark's bitmap aggregates), which is linear in the incidence.
 
-Each iteration is one narrow pass over the per-user series lists (checkpointed) with the rank
-vector broadcast, and brings back one partial sum per series: the vector is catalogue-sized.
+Each iteration is one pass over the incidence stored partitioned by user, with the
+catalogue-sized spread vector joined on; ranks stay a checkpointed DataFrame and the driver reads
+only the change and the dangling mass.
 
 Audience components need the exact number of shared viewers of every linked pair, so there the
 co-occurrence matrix A^T A is computed as a matrix product: each task adds its users' outer
@@ -30,7 +31,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from reelhouse.operators.joins import broadcast_if_fits
 from reelhouse.sources.files import checkpoint_root
 
 DAMPING = 0.85
@@ -50,7 +53,7 @@ def series_incidence(S: DataFrame) -> DataFrame:
     pairs = S.where(F.col("series_name").isNotNull()).select("user_id", "series_name").distinct()
     names = pairs.select("series_name").distinct()
     index = names.withColumn("idx", F.row_number().over(Window.orderBy("series_name")).cast("long"))
-    return pairs.join(F.broadcast(index), "series_name")
+    return pairs.join(broadcast_if_fits(index), "series_name")
 
 
 def neighbour_counts(incidence: DataFrame) -> DataFrame:
@@ -64,26 +67,13 @@ def neighbour_counts(incidence: DataFrame) -> DataFrame:
     return reach.groupBy("series_name").agg((F.sum("n") - 1).cast("long").alias("degree"))
 
 
-def _propagate(x_broadcast):
-    """Per partition of (user, series indices) rows: y_u = sum of x over the user's series,
-    then z_i = sum of y_u over the users of series i, as partial sums per series."""
-
-    def run(batches):
-        x = x_broadcast.value
-        z = np.zeros(len(x))
-        for batch in batches:
-            items = batch["items"]
-            lengths = items.map(len).to_numpy()
-            if lengths.sum() == 0:
-                continue
-            flat = np.concatenate(items.to_numpy()).astype(np.int64)
-            starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-            y = np.add.reduceat(x[flat], starts)
-            z += np.bincount(flat, weights=np.repeat(y, lengths), minlength=len(x))
-        nz = np.nonzero(z)[0]
-        yield pd.DataFrame({"idx": nz.astype(np.int64), "z": z[nz]})
-
-    return run
+def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once: it is cached while
+    the checkpoint copy is written, then released."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint()
+    df.unpersist()
+    return out
 
 
 def weighted_pagerank(
@@ -96,46 +86,56 @@ def weighted_pagerank(
     """(series_name, pagerank) on the co-viewing graph, iterated from uniform until the L1
     change is below ``tolerance``. A series without edges spreads its rank over all series.
 
-    The incidence is stored once as one row per user with the indices of their series
-    (checkpointed); each iteration is a single narrow pass over it plus a shuffle of partial
-    per-series sums.
+    The incidence is stored once and cached hash-partitioned and sorted by user, so each
+    iteration is one pass over it with no shuffle of incidence rows: the per-series spread x = rank / W is
+    joined on (broadcast when its catalogue-sized size fits), y_u is a window sum over the
+    user's rows, and z_i a partially aggregated sum per series. Ranks stay a DataFrame,
+    checkpointed each iteration; only the L1 change and the dangling mass reach the driver.
     """
-    adjacency = incidence.groupBy("user_id").agg(F.collect_list("idx").alias("items")).checkpoint()
+    checkpoint_root(spark)
+    # The stored copy survives lost executors; the cached layout by user (rebuilt from it when
+    # lost) lets the planner skip the shuffle and sort of the per-user window.
+    stored = _stored(incidence.select("user_id", "idx"))
+    inc = stored.repartition("user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_user = Window.partitionBy("user_id")
     per_series = (
-        adjacency.select(F.explode("items").alias("idx"), (F.size("items") - 1).alias("others"))
+        inc.withColumn("others", F.count(F.lit(1)).over(by_user) - 1)
         .groupBy("idx")
-        .agg(F.count(F.lit(1)).alias("d"), F.sum("others").alias("w"))
+        .agg(F.count(F.lit(1)).alias("d"), F.sum("others").cast("double").alias("w"))
     )
     names = incidence.select("idx", "series_name").distinct()
-    stats = per_series.join(names, "idx").collect()
-    n = len(stats)
+    series = _stored(per_series.join(names, "idx"))
+    n = series.count()
     if n == 0:
         return spark.createDataFrame([], "series_name string, pagerank double")
-    size = max(r["idx"] for r in stats) + 1
-    d, W, name = np.zeros(size), np.zeros(size), {}
-    for r in stats:
-        d[r["idx"]], W[r["idx"]], name[r["idx"]] = r["d"], r["w"], r["series_name"]
-    present = np.zeros(size, dtype=bool)
-    present[list(name)] = True
-    rank = np.where(present, 1.0 / n, 0.0)
-    sc = spark.sparkContext
+    # x is (idx long, x double) per series: an unsafe row of two fixed fields.
+    x_bytes = n * (24 + 2 * 8)
+    rank = series.withColumn("rank", F.lit(1.0 / n))
+    dangling = 1.0 * rank.where(F.col("w") == 0).count() / n
+    w, r = F.col("w"), F.col("rank")
     for _ in range(max_iterations):
-        x = np.where(W > 0, rank / np.where(W > 0, W, 1), 0.0)
-        xb = sc.broadcast(x)
-        parts = adjacency.select("items").mapInPandas(_propagate(xb), "idx long, z double")
-        z = np.zeros(size)
-        for r in parts.groupBy("idx").agg(F.sum("z").alias("z")).collect():
-            z[r["idx"]] = r["z"]
-        xb.unpersist()
-        dangling = rank[present & (W == 0)].sum()
-        new = np.where(present, (1 - damping) / n + damping * ((z - d * x) + dangling / n), 0.0)
-        change = np.abs(new - rank).sum()
-        rank = new
-        if change < tolerance:
+        x = rank.select("idx", F.when(w > 0, r / w).otherwise(F.lit(0.0)).alias("x"))
+        spread = inc.join(broadcast_if_fits(x, measured=x_bytes), "idx")
+        z = spread.withColumn("y", F.sum("x").over(by_user)).groupBy("idx").agg(F.sum("y").alias("z"))
+        own = F.when(w > 0, r / w).otherwise(F.lit(0.0))
+        new_rank = F.lit((1 - damping) / n) + damping * (
+            (F.coalesce(F.col("z"), F.lit(0.0)) - F.col("d") * own) + F.lit(dangling / n)
+        )
+        new = _stored(
+            rank.join(z, "idx", "left").select(
+                "idx", "series_name", "d", "w", new_rank.alias("rank"), F.abs(new_rank - r).alias("delta")
+            )
+        )
+        stats = new.agg(
+            F.sum("delta").alias("change"),
+            F.sum(F.when(F.col("w") == 0, F.col("rank"))).alias("dangling"),
+        ).first()
+        rank = new.drop("delta")
+        dangling = float(stats["dangling"] or 0.0)
+        if float(stats["change"] or 0.0) < tolerance:
             break
-    return spark.createDataFrame(
-        [(name[i], float(rank[i])) for i in sorted(name)], "series_name string, pagerank double"
-    )
+    inc.unpersist()
+    return rank.select("series_name", F.col("rank").alias("pagerank"))
 
 
 def series_co_viewing_rank(spark: SparkSession, S: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def weighted_pagerank(
 def series_co_viewing_rank(spark: SparkSession, S: DataFrame) -> DataFrame:
     """(series_name, pagerank, degree) for every series name with sessions."""
     checkpoint_root(spark)
-    inc = series_incidence(S).checkpoint()
+    inc = _stored(series_incidence(S))
     ranks = weighted_pagerank(spark, inc)
     degrees = neighbour_counts(inc)
     return ranks.join(degrees, "series_name", "left").select(
@@ -209,7 +209,7 @@ def shared_viewer_pairs(
     cells per task, and the tiles run as one union job over the checkpointed per-user series lists.
     """
     checkpoint_root(spark)
-    adjacency = incidence.groupBy("user_id").agg(F.collect_list("idx").alias("items")).checkpoint()
+    adjacency = _stored(incidence.groupBy("user_id").agg(F.collect_list("idx").alias("items")))
     n = incidence.agg(F.max("idx")).first()[0] or 0
     if n == 0:
         return spark.createDataFrame([], "i long, j long, shared long")
@@ -237,23 +237,22 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     plan stays one round long.
     """
     checkpoint_root(spark)
-    links = (
+    links = _stored(
         edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    labels = _stored(nodes.select("node", F.col("node").alias("component")).distinct())
     while True:
         offered = links.join(labels, links.src == labels.node).select(
             F.col("dst").alias("node"), "component"
         )
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
         hop = labels.select(F.col("node").alias("component"), F.col("component").alias("hop"))
-        jumped = spread.join(hop, "component", "left").select(
+        jumped = _stored(spread.join(hop, "component", "left").select(
             "node", F.least("component", F.coalesce("hop", "component")).alias("component")
-        ).checkpoint()
+        ))
         changed = (
             jumped.alias("n").join(labels.alias("o"), "node")
             .where(F.col("n.component") != F.col("o.component"))
@@ -272,7 +271,7 @@ def series_audience_components(
     distinct users watched both, grouped into connected components named by their smallest
     series name. A series with no link is its own component."""
     checkpoint_root(spark)
-    inc = series_incidence(S).checkpoint()
+    inc = _stored(series_incidence(S))
     names = inc.select("idx", "series_name").distinct()
     pairs = shared_viewer_pairs(spark, inc, min_shared)
     edges = (

@@ -47,13 +47,18 @@ TILE_CELLS = 1 << 24
 PAIR_CHUNK = 1 << 22
 
 
-def series_incidence(S: DataFrame) -> DataFrame:
+def series_incidence(S: DataFrame, names_bytes: int | None = None) -> DataFrame:
     """Distinct (user_id, series_name) pairs of sessions with a series name, with each series'
-    1-based dense index."""
+    1-based dense index.
+
+    The index has one row per series name and is broadcast when it fits: ``names_bytes`` is a
+    known upper bound of its size (the catalogue the names come from); without one the index is
+    measured.
+    """
     pairs = S.where(F.col("series_name").isNotNull()).select("user_id", "series_name").distinct()
     names = pairs.select("series_name").distinct()
     index = names.withColumn("idx", F.row_number().over(Window.orderBy("series_name")).cast("long"))
-    return pairs.join(broadcast_if_fits(index), "series_name")
+    return pairs.join(broadcast_if_fits(index, measured=names_bytes), "series_name")
 
 
 def neighbour_counts(incidence: DataFrame) -> DataFrame:
@@ -138,10 +143,11 @@ def weighted_pagerank(
     return rank.select("series_name", F.col("rank").alias("pagerank"))
 
 
-def series_co_viewing_rank(spark: SparkSession, S: DataFrame) -> DataFrame:
-    """(series_name, pagerank, degree) for every series name with sessions."""
+def series_co_viewing_rank(spark: SparkSession, S: DataFrame, names_bytes: int | None = None) -> DataFrame:
+    """(series_name, pagerank, degree) for every series name with sessions; ``names_bytes``
+    bounds the size of the series-name index (see ``series_incidence``)."""
     checkpoint_root(spark)
-    inc = _stored(series_incidence(S))
+    inc = _stored(series_incidence(S, names_bytes))
     ranks = weighted_pagerank(spark, inc)
     degrees = neighbour_counts(inc)
     return ranks.join(degrees, "series_name", "left").select(
@@ -265,13 +271,14 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 
 def series_audience_components(
-    spark: SparkSession, S: DataFrame, min_shared: int = MIN_SHARED_VIEWERS
+    spark: SparkSession, S: DataFrame, min_shared: int = MIN_SHARED_VIEWERS, names_bytes: int | None = None
 ) -> DataFrame:
     """(series_name, component, component_size): series linked when at least ``min_shared``
     distinct users watched both, grouped into connected components named by their smallest
-    series name. A series with no link is its own component."""
+    series name. A series with no link is its own component. ``names_bytes`` bounds the size of
+    the series-name index (see ``series_incidence``)."""
     checkpoint_root(spark)
-    inc = _stored(series_incidence(S))
+    inc = _stored(series_incidence(S, names_bytes))
     names = inc.select("idx", "series_name").distinct()
     pairs = shared_viewer_pairs(spark, inc, min_shared)
     edges = (

@@ -423,10 +423,13 @@ def approx_top_programmes(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 def series_co_viewing_rank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank and neighbour count of every series on the shared-viewer graph."""
-    return G.series_co_viewing_rank(spark, Models(spark, root).enriched)
+    m = Models(spark, root)
+    # Series names come from the catalogue, so its measured size bounds the name index.
+    return G.series_co_viewing_rank(spark, m.enriched, names_bytes=m.latest_bytes("contents"))
 
 
 def series_audience_components(spark: SparkSession, root: str, min_shared: int = G.MIN_SHARED_VIEWERS) -> DataFrame:
     """Series grouped into audience clusters: linked when at least ``min_shared`` distinct users
     watched both, one row per series with its component's smallest name and size."""
-    return G.series_audience_components(spark, Models(spark, root).enriched, min_shared)
+    m = Models(spark, root)
+    return G.series_audience_components(spark, m.enriched, min_shared, names_bytes=m.latest_bytes("contents"))

@@ -65,17 +65,17 @@ class Models:
             parts = []
             for feed in FEEDS:
                 raw = self.raw(feed)
-                size = F.sum(row_bytes(raw)) if feed in SIZED_FEEDS else F.lit(0).cast("long")
-                parts.append(
-                    raw.groupBy("ingestion_date")
-                    .agg(F.count(F.lit(1)).alias("n"), size.alias("b"))
-                    .select(F.lit(feed).alias("feed"), "ingestion_date", "n", "b")
-                )
+                size = row_bytes(raw) if feed in SIZED_FEEDS else F.lit(0)
+                parts.append(raw.select(F.lit(feed).alias("feed"), "ingestion_date", size.cast("long").alias("b")))
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)
+            # One grouping over the union: a single shuffle, partially aggregated per scan.
+            grouped = union.groupBy("feed", "ingestion_date").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")
+            )
             stats: dict[str, dict[dt.date, tuple[int, int]]] = {f: {} for f in FEEDS}
-            for r in union.collect():
+            for r in grouped.collect():
                 if r["ingestion_date"] is not None:
                     stats[r["feed"]][r["ingestion_date"]] = (int(r["n"]), int(r["b"] or 0))
             self._stats = stats

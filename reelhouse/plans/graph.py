@@ -81,6 +81,33 @@ def _stored(df: DataFrame) -> DataFrame:
     return out
 
 
+def by_user_layout(incidence: DataFrame) -> DataFrame:
+    """(user_id, idx) rows of a stored incidence, cached hash-partitioned and sorted by user.
+
+    A filled cache keeps its partitioning for the planner (a checkpoint does not), so per-user
+    windows over it need no shuffle or sort; the cache is filled here. Lost cached blocks are
+    rebuilt from the stored incidence. The caller unpersists it.
+    """
+    layout = (
+        incidence.select("user_id", "idx")
+        .repartition("user_id")
+        .sortWithinPartitions("user_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    layout.count()
+    return layout
+
+
+def spread_sums(inc: DataFrame, x: DataFrame, x_bytes: int) -> DataFrame:
+    """(idx, z) with z_i = sum over the users u of series i of y_u = sum of x over u's series.
+
+    ``inc`` is the by-user layout; ``x`` is (idx, x) per series, at most ``x_bytes`` in memory.
+    """
+    spread = inc.join(broadcast_if_fits(x, measured=x_bytes), "idx")
+    y = spread.withColumn("y", F.sum("x").over(Window.partitionBy("user_id")))
+    return y.groupBy("idx").agg(F.sum("y").alias("z"))
+
+
 def weighted_pagerank(
     spark: SparkSession,
     incidence: DataFrame,
@@ -92,16 +119,13 @@ def weighted_pagerank(
     change is below ``tolerance``. A series without edges spreads its rank over all series.
 
     The incidence is stored once and cached hash-partitioned and sorted by user, so each
-    iteration is one pass over it with no shuffle of incidence rows: the per-series spread x = rank / W is
-    joined on (broadcast when its catalogue-sized size fits), y_u is a window sum over the
-    user's rows, and z_i a partially aggregated sum per series. Ranks stay a DataFrame,
+    iteration is one pass over it with no shuffle of incidence rows: the per-series spread
+    x = rank / W is joined on (broadcast when its catalogue-sized size fits), y_u is a window
+    sum over the user's rows, and z_i a partially aggregated sum per series. Ranks stay a DataFrame,
     checkpointed each iteration; only the L1 change and the dangling mass reach the driver.
     """
     checkpoint_root(spark)
-    # The stored copy survives lost executors; the cached layout by user (rebuilt from it when
-    # lost) lets the planner skip the shuffle and sort of the per-user window.
-    stored = _stored(incidence.select("user_id", "idx"))
-    inc = stored.repartition("user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    inc = by_user_layout(_stored(incidence.select("user_id", "idx")))
     by_user = Window.partitionBy("user_id")
     per_series = (
         inc.withColumn("others", F.count(F.lit(1)).over(by_user) - 1)
@@ -120,8 +144,7 @@ def weighted_pagerank(
     w, r = F.col("w"), F.col("rank")
     for _ in range(max_iterations):
         x = rank.select("idx", F.when(w > 0, r / w).otherwise(F.lit(0.0)).alias("x"))
-        spread = inc.join(broadcast_if_fits(x, measured=x_bytes), "idx")
-        z = spread.withColumn("y", F.sum("x").over(by_user)).groupBy("idx").agg(F.sum("y").alias("z"))
+        z = spread_sums(inc, x, x_bytes)
         own = F.when(w > 0, r / w).otherwise(F.lit(0.0))
         new_rank = F.lit((1 - damping) / n) + damping * (
             (F.coalesce(F.col("z"), F.lit(0.0)) - F.col("d") * own) + F.lit(dangling / n)

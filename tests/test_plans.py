@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -64,3 +65,22 @@ def test_fact_has_a_single_join(models):
     text = formatted(star.fct_viewings(models.enriched, models.contents))
     # two enrichment joins plus the series lookup; user, content, device and date are filters
     assert text.count("HashJoin") <= 3 * 2
+
+
+def test_pagerank_iteration_shuffles_no_incidence_rows(spark):
+    from reelhouse.plans.graph import by_user_layout, series_incidence, spread_sums
+
+    S = spark.createDataFrame(
+        [(f"u{i % 40}", f"S{i % 6}") for i in range(200)], "user_id string, series_name string"
+    )
+    inc = by_user_layout(series_incidence(S))
+    try:
+        x = spark.createDataFrame([(i, 0.5) for i in range(1, 7)], "idx long, x double")
+        text = formatted(spread_sums(inc, x, x_bytes=1024))
+        # Beyond the cached layout's own plan, the only exchanges are the broadcast of x and the
+        # per-series partial sums: the per-user window needs no shuffle of its own.
+        assert "BroadcastHashJoin" in text
+        assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\), ENSURE_REQUIREMENTS", text)
+        assert re.search(r"hashpartitioning\(idx#\d+L?, \d+\), ENSURE_REQUIREMENTS", text)
+    finally:
+        inc.unpersist()

@@ -9,13 +9,14 @@ sets confirm them.
 3. Nodes that share a band meet in a bucket. Within it the sketches are compared, and each node
    names only its most similar partner in another group. Large buckets are cut into tiles.
 4. Named pairs are confirmed on the full sets, and confirmed links joined into groups.
-5. Buckets that still hold several groups are gone through once more, now naming every pair of
-   different groups that the sketches leave open, so no link that would join two groups is lost.
+5. Buckets that still hold several groups are gone through once more with much finer sketches, now
+   naming every pair of different groups that these leave open, so no link that would join two
+   groups is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,32 +33,50 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: At 75 % similarity a pair shares none of the bands with a chance of about one in a million.
 BANDS, ROWS = 51, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 1024
 #: Members of a bucket that are compared in one piece; larger buckets are cut into pairs of slices.
 TILE = 4096
 _PAIRS_AT_ONCE = 1 << 20
 
-_random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SALTS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 
+class OddSketch:
+    """MinHash samples of a shingle set, folded into a bitmap of parities."""
 
-def _differing_bits_limit() -> float:
-    """Differing sketch bits that a pair at the threshold practically never exceeds.
+    def __init__(self, samples: int, bits: int):
+        random = np.random.default_rng(5)
+        self.samples, self.bits = samples, bits
+        self.factors = random.integers(0, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.salts = random.integers(1, 1 << 63, samples, dtype=np.uint64)
 
-    A pair at similarity s differs in about 2 * SAMPLES * (1 - s) toggles. The limit takes a
-    similarity 4.5 standard deviations of the sampling below the threshold, and adds three
-    standard deviations of the bitmap's own noise.
-    """
-    s = SIMILAR_PERCENT / 100
-    toggles = 2 * SAMPLES * (1 - s + 4.5 * (s * (1 - s) / SAMPLES) ** 0.5)
-    x = 4 * toggles / SKETCH_BITS
-    mean = SKETCH_BITS / 2 * (1 - np.exp(-x / 2))
-    return float(mean + 3 * (SKETCH_BITS / 4 * (1 - np.exp(-x) * (1 + x))) ** 0.5)
+    def minima(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The samples of each set; sets are not empty and begin at ``starts``."""
+        low = np.zeros((len(starts), self.samples), np.uint64)
+        for k in range(self.samples if len(starts) else 0):
+            low[:, k] = np.minimum.reduceat(values * self.factors[k], starts)
+        return low
+
+    def fold(self, low: np.ndarray) -> np.ndarray:
+        """Toggle one bit for each sample; bytes of each bitmap."""
+        bits = (tokens.mix(low + self.salts) % np.uint64(self.bits)).astype(np.int64)
+        hits = np.bincount((bits + np.arange(len(low))[:, None] * self.bits).ravel(), minlength=low.shape[0] * self.bits)
+        return np.packbits((hits & 1).astype(bool).reshape(len(low), self.bits), axis=1)
+
+    def limit(self) -> float:
+        """Differing bits that a pair at the threshold practically never exceeds.
+
+        A pair at similarity s differs in about 2 * samples * (1 - s) toggles. The limit takes a
+        similarity 4.5 standard deviations of the sampling below the threshold, and adds three
+        standard deviations of the bitmap's own noise.
+        """
+        s = SIMILAR_PERCENT / 100
+        x = 8 * self.samples * (1 - s + 4.5 * (s * (1 - s) / self.samples) ** 0.5) / self.bits
+        mean = self.bits / 2 * (1 - np.exp(-x / 2))
+        return float(mean + 3 * (self.bits / 4 * (1 - np.exp(-x) * (1 + x))) ** 0.5)
 
 
-DIFFERING_BITS = _differing_bits_limit()
+#: For every document; its samples also make the bands.
+COARSE = OddSketch(BANDS * ROWS, 1024)
+#: For the few documents whose buckets stay open: leaves out what is less than about 70 % alike.
+FINE = OddSketch(2040, 8192)
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,15 +108,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, bounds = shingle_sets(part.column("text"))
             counts = np.diff(bounds)
             full = np.flatnonzero(counts)
-            low = np.zeros((len(counts), SAMPLES), np.uint64)
-            sketch = np.zeros((len(counts), SKETCH_BITS // 8), np.uint8)
-            if len(full):
-                for k in range(SAMPLES):
-                    low[full, k] = np.minimum.reduceat(values * _FACTORS[k], bounds[:-1][full])
-                bits = (tokens.mix(low[full] + _SALTS) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                hits = np.bincount((bits + np.arange(len(full))[:, None] * SKETCH_BITS).ravel(),
-                                   minlength=len(full) * SKETCH_BITS)
-                sketch[full] = np.packbits((hits & 1).astype(bool).reshape(len(full), -1), axis=1)
+            low = np.zeros((len(counts), COARSE.samples), np.uint64)
+            low[full] = COARSE.minima(values, bounds[:-1][full])
             bands = np.zeros((len(counts), BANDS), np.uint64)
             for r in range(ROWS):
                 bands = tokens.mix(bands + low[:, r::ROWS] + np.arange(BANDS, dtype=np.uint64))
@@ -105,10 +117,20 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), pa.array(counts, pa.int64()), _binary(set_keys(values, bounds)),
                  pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * BANDS,
                                           bands.view(np.int64).ravel()),
-                 _binary(sketch)],
+                 _binary(COARSE.fold(low))],
                 ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
+def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in tokens.pieces(batch, "text"):
+            values, bounds = shingle_sets(part.column("text"))
+            full = np.flatnonzero(np.diff(bounds))
+            sketch = FINE.fold(FINE.minima(values, bounds[:-1][full]))
+            yield pa.RecordBatch.from_arrays([_binary(set_keys(values, bounds)[full]), _binary(sketch)],
+                                             ["node", "sketch"])
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     """A binary column of the bytes of each row."""
     width = rows.shape[1] * rows.itemsize
@@ -143,7 +165,7 @@ def _name_pairs(every: bool):
 
     Without ``every``, only the most similar partner of each member.
     """
-    keys = ["bucket", "tile"]
+    keys, limit = ["bucket", "tile"], (FINE if every else COARSE).limit()
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in _whole_groups(frames, keys):
@@ -153,7 +175,7 @@ def _name_pairs(every: bool):
             changed = np.concatenate([[True], (f[keys].to_numpy()[1:] != f[keys].to_numpy()[:-1]).any(axis=1)])
             heads = np.flatnonzero(changed)
             end = np.append(heads[1:], len(f))[np.cumsum(changed) - 1]
-            best, partner = np.full(len(f), SKETCH_BITS + 1), np.full(len(f), -1)
+            best, partner = np.full(len(f), COARSE.bits + 1), np.full(len(f), -1)
             found, held, active, step = [], 0, np.arange(len(f)), 1
             while len(active := active[active + step < end[active]]):
                 other = active + step
@@ -162,7 +184,7 @@ def _name_pairs(every: bool):
                       & (within[active] | (part[active] != part[other])))
                 a, b = active[ok], other[ok]
                 bits = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-                near = bits <= DIFFERING_BITS
+                near = bits <= limit
                 a, b, bits = a[near], b[near], bits[near]
                 if every:
                     found.append((a, b))
@@ -209,26 +231,37 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _from_texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, make: Callable, column: str) -> DataFrame:
+    """What ``make`` derives from the texts of the ``wanted`` nodes: (node, column)."""
+    wanted = save(wanted.join(nodes.select("node", "doc_id"), "node"), "wanted")
+    ids = wanted.select(F.col("doc_id").alias("id")).distinct()
+    made = docs.join(ids, F.expr("doc_id <=> id"), "left_semi").select("text").mapInArrow(
+        make, f"node binary, {column} binary")
+    return save(made.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), column)
+
+
 def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = save(ends.join(nodes.select("node", "doc_id"), "node"), "wanted")
-    sources = docs.join(wanted.select(F.col("doc_id").alias("id")).distinct(), F.expr("doc_id <=> id"), "left_semi")
-    sets = sources.select("text").mapInArrow(_sets, "node binary, shingles binary")
-    sets = save(sets.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    ends = pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
+    sets = _from_texts(docs, nodes, ends, _sets, "shingles")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
         _similar, "a binary, b binary")
 
 
-def _candidates(members: DataFrame, nodes: DataFrame, labels: DataFrame, every: bool) -> DataFrame:
-    """Distinct pairs of nodes that the buckets name, between different groups only."""
+def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with their group and the bucket's slices."""
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_buckets = (labelled.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"),
-                                                   F.count("*").alias("size"))
-                    .where("lo <> hi").select("bucket", F.ceil(F.col("size") / TILE).cast("long").alias("slices")))
-    placed = (labelled.join(open_buckets, "bucket").join(nodes.select("node", "n_shingles", "sketch"), "node")
+    mixed = (labelled.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"),
+                                            F.count("*").alias("size"))
+             .where("lo <> hi").select("bucket", F.ceil(F.col("size") / TILE).cast("long").alias("slices")))
+    return save(labelled.join(mixed, "bucket"), "open")
+
+
+def _candidates(members: DataFrame, sketches: DataFrame, every: bool) -> DataFrame:
+    """Distinct pairs of nodes that the buckets name, between different groups only."""
+    placed = (members.join(sketches, "node")
               .withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
               .withColumn("to", F.explode(F.expr("sequence(0L, slices - 1)")))
               .select("bucket", (F.least("slice", "to") * 65536 + F.greatest("slice", "to")).alias("tile"),
@@ -266,7 +299,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = save(placed.join(shared, "bucket"), "members")
     labels = nodes.limit(0).select("node", F.col("node").alias("label"))
     for every in (False, True):
-        pairs = save(_candidates(members, nodes, labels, every), "pairs")
+        contested = _open_members(members, labels)
+        sketches = nodes.select("node", "n_shingles", "sketch")
+        if every:
+            fine = _from_texts(docs, nodes, contested.select("node").distinct(), _fine_sketches, "sketch")
+            sketches = nodes.select("node", "n_shingles").join(fine, "node")
+        pairs = save(_candidates(contested, sketches, every), "pairs")
         links = _confirmed(docs, nodes, pairs).union(labels.select("node", "label").toDF("a", "b"))
         labels = connected_components(links).withColumnRenamed("root", "label")
     keyed = features.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("node"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 WHITESPACE = b" \t\n\v\f\r"
 #: Bytes of text handled at a time, small enough for the work arrays to stay in cache.
 PIECE_BYTES = 1 << 20
+PIECE_ROWS = 2048
 _BLOCK = 1 << 18
 
 _random = np.random.default_rng(20240229)
@@ -43,11 +44,12 @@ class Words(NamedTuple):
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch with at most ``limit`` bytes of text, or a single row."""
+    """Consecutive slices of a batch: at most ``limit`` bytes of text and 2,048 rows, or a single row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total, start = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(total, total[start] + limit, "right")) - 1)
+        stop = min(stop, start + PIECE_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -281,8 +281,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose five-word shingle sets are at least 75 % alike, in chains.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns a row for every row:
-    doc_id, n_shingles, group_key (equal within a group), component_id (the group's smallest
-    doc_id) and kept (doc_id is that smallest one).
+    doc_id, n_shingles, component_id (the group's smallest doc_id), kept (doc_id is that smallest
+    one), group_key (equal within a group) and set_key (equal for equal shingle sets).
 
     Words are runs of non-space characters with A-Z lower-cased. A text of one to four words has
     one shingle of all of them. A null text or one without words has none and is a group of its
@@ -312,7 +312,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = grouped.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(lowest, "group_key", "left")
             .withColumn("component_id", F.when(F.col("group_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "group_key"))
+            .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"), "group_key",
+                    F.col("node").alias("set_key")))
+
+
+def _with_set_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in tokens.pieces(batch, "text"):
+            yield pa.RecordBatch.from_arrays([*part.columns, _binary(set_keys(*shingle_sets(part.column("text"))))],
+                                             [*part.schema.names, "__set"])
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
+
+    All columns stay. Rows without words are no duplicates of others; of those that repeat a
+    doc_id one row stays.
+    """
+    decided = save(near_duplicates(docs).where("set_key is not null")
+                   .select("set_key", "component_id", "group_key").distinct(), "decided")
+    keyed = docs.mapInArrow(_with_set_key, docs.withColumn("__set", F.lit(b"")).schema)
+    return (keyed.join(decided, F.expr("__set = set_key"), "left")
+            .where("set_key is null or doc_id <=> component_id")
+            .dropDuplicates(["group_key", "doc_id"]).select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -132,6 +132,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                     (F.col("start") + F.col("rank") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
 
 
+def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with the ``shard`` of every row, by the same law; an existing shard is replaced."""
+    kept = [c for c in docs.columns if c.lower() != "shard"]
+    where = group_shards(docs.select(text_key().alias("text_key"), document_bytes().alias("size")), shards)
+    return (docs.select(*kept, text_key().alias("__key")).join(where, F.expr("__key = text_key"))
+            .select(*kept, "shard"))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard and position of all documents under ``root``."""
     return shard_documents(table(spark, root, "documents"))

@@ -56,14 +56,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every occurrence but the first of each repeated chunk: doc_id, text_hash, start, stop (bytes).
 
-    The first is the one with the smallest doc_id, then text and place.
+    The first is the one with the smallest doc_id, then text and place. Both joins with texts are
+    merge joins at every size: what repeats grows with the corpus, too large to send everywhere.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = save(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                   .mapInArrow(_chunks, f"doc_id {kind}, text_hash long, start long, stop long, chunk binary")
                   .withColumn("hash", F.xxhash64("chunk")), "chunks")
     hashes = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeated = save(chunks.join(save(hashes, "hashes"), "hash"), "repeated")
+    repeated = save(chunks.join(hashes.hint("merge"), "hash"), "repeated")
     place = F.struct("doc_id", "text_hash", "start")
     first = repeated.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     return (repeated.join(first, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
@@ -86,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                                                   cast(c.start - s.at as int))) as kept, c.stop as at),
         s -> cast(concat(s.kept, substring(cast(text as binary), cast(s.at + 1 as int))) as string))"""
     kept = [c for c in docs.columns if c.lower() != "n_removed"]
-    return (docs.join(cuts, F.expr("doc_id <=> __id and xxhash64(text) = __hash"), "left")
+    return (docs.join(cuts.hint("merge"), F.expr("doc_id <=> __id and xxhash64(text) = __hash"), "left")
             .withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.expr(rest)))
             .select(*kept, F.when(F.col("__cuts").isNull(), 0).otherwise(F.size("__cuts")).alias("n_removed")))
 

@@ -21,8 +21,6 @@ from reelhouse.llm.crf import Crf, word_features
 from reelhouse.llm.tables import table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: How much more likely than plain text a span must be (natural log) for each of its words.
-CAUTION = 1.5
 #: Longer lines are decoded in parts of so many words.
 LINE_WORDS = 128
 
@@ -124,7 +122,6 @@ def _model_spans(t: tokens.Texts, model: Crf) -> list[tuple[int, int, int]]:
         return []
     _, first, number = np.unique(tokens.word_hashes(t, w, lower=False), return_index=True, return_inverse=True)
     scored = model.word_scores(word_features(t, w)[first])
-    scored[1][:-1, 0] += CAUTION
     begin = np.searchsorted(w.starts, lines.starts)
     size = np.searchsorted(w.starts, lines.ends) - begin
     parts = -(-size // LINE_WORDS)

@@ -74,8 +74,13 @@ def normalize_title(col: Column | str) -> Column:
 
 
 def strip_tags(col: Column | str) -> Column:
-    """Remove every markup tag, then trim Unicode white space."""
-    return utrim(F.regexp_replace(_col(col), TAG_PATTERN, ""))
+    """Remove every markup tag, then trim Unicode white space.
+
+    Removing a tag can join the halves of another, so this repeats once for every ``<``.
+    """
+    text = _col(col)
+    passes = F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit("<"), F.lit(""))))
+    return utrim(F.aggregate(F.sequence(F.lit(1), passes), text, lambda s, _: F.regexp_replace(s, TAG_PATTERN, "")))
 
 
 def has_tag(col: Column | str) -> Column:

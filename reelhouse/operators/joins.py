@@ -38,14 +38,14 @@ def measured_bytes(df: DataFrame, columns: Sequence[str] | None = None) -> int:
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast threshold, or the library default when broadcasting is off."""
+    """The session's broadcast threshold (negative: never broadcast), or the library default
+    when it cannot be read."""
     spark = df.sparkSession
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
     try:
-        value = _parse_bytes(raw) if raw is not None else -1
+        return _parse_bytes(raw) if raw is not None else DEFAULT_BROADCAST_BYTES
     except ValueError:
-        value = -1
-    return max(value, DEFAULT_BROADCAST_BYTES)
+        return DEFAULT_BROADCAST_BYTES
 
 
 def broadcast_if_fits(

@@ -38,7 +38,6 @@ from reelhouse.sources.files import checkpoint_root
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_ITERATIONS = 1000
 MIN_SHARED_VIEWERS = 25
 
 # Cells of one task's co-occurrence accumulator (int32: 64 MiB) and pair indices generated at
@@ -113,7 +112,6 @@ def weighted_pagerank(
     incidence: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """(series_name, pagerank) on the co-viewing graph, iterated from uniform until the L1
     change is below ``tolerance``. A series without edges spreads its rank over all series.
@@ -142,7 +140,7 @@ def weighted_pagerank(
     rank = series.withColumn("rank", F.lit(1.0 / n))
     dangling = 1.0 * rank.where(F.col("w") == 0).count() / n
     w, r = F.col("w"), F.col("rank")
-    for _ in range(max_iterations):
+    while True:
         x = rank.select("idx", F.when(w > 0, r / w).otherwise(F.lit(0.0)).alias("x"))
         z = spread_sums(inc, x, x_bytes)
         own = F.when(w > 0, r / w).otherwise(F.lit(0.0))

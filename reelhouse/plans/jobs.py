@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.history import VersionedTable
+from reelhouse.operators.quality import enforce
 from reelhouse.plans import approx as A
 from reelhouse.plans import base as B
 from reelhouse.plans import catalog as CAT
@@ -270,7 +271,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
     The report is one plan, so the rules that read the same model share its shuffle stages
     (adaptive execution reuses identical exchanges) instead of re-running its cleaning and
-    joins once per rule.
+    joins once per rule. A failed error-level rule raises ``QualityCheckError``.
     """
     m = Models(spark, root)
     models = {
@@ -281,7 +282,10 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         "dim_series": m.dim_series, "dim_devices": star.dim_devices(m.logs),
         "dim_date": star.dim_date(spark), "fct_viewings": star.fct_viewings(m.enriched, m.contents),
     }
-    return C.quality_report(spark, models)
+    report = C.quality_report(spark, models)
+    rows = report.collect()
+    enforce(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

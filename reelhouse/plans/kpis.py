@@ -31,8 +31,12 @@ STOP_WORDS = (
 
 
 def hours() -> Column:
-    """Hours watched: total minutes / 60 (0.0 over no sessions)."""
-    return F.coalesce(F.sum("view_duration_minutes"), F.lit(0.0)) / F.lit(60.0)
+    """Hours watched (0.0 over no sessions).
+
+    Whole seconds are summed and divided once, so equal totals tie however they are split.
+    """
+    seconds = F.sum(F.round(F.col("view_duration_minutes") * 60).cast("long"))
+    return F.coalesce(seconds, F.lit(0)) / F.lit(3600.0)
 
 
 def audience_measures() -> list[Column]:
@@ -450,7 +454,7 @@ def binge_runs(S: DataFrame, gap_minutes: int = 20, min_episodes: int = 3) -> Da
     runs = linked.groupBy("user_id", "run_id").agg(
         F.first("series_name", ignorenulls=True).alias("series_name"),
         F.min("start_timestamp").alias("run_start"),
-        F.max_by("end_timestamp", F.struct("start_timestamp", "session_id")).alias("run_end"),
+        F.max("end_timestamp").alias("run_end"),
         F.count_distinct("content_id").alias("episodes"),
     )
     return runs.where(F.col("series_name").isNotNull() & (F.col("episodes") >= min_episodes)).select(

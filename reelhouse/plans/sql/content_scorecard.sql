@@ -1,7 +1,7 @@
 -- One scorecard row per catalogue episode.
 WITH aud AS (
     SELECT content_id, COUNT(*) AS views, COUNT(DISTINCT user_id) AS active_users,
-       coalesce(SUM(view_duration_minutes), 0) / 60.0 AS total_hours,
+       coalesce(SUM(CAST(round(view_duration_minutes * 60) AS BIGINT)), 0) / 3600.0 AS total_hours,
        count_if(is_completed_view) AS completed_views, AVG(completion_rate) AS avg_completion_rate FROM viewing_enriched GROUP BY content_id
 ), senti AS (
     SELECT content_id, COUNT(*) AS mentions, AVG(sentiment_score) AS avg_sentiment

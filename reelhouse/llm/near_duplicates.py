@@ -163,7 +163,8 @@ def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
 def _name_pairs(every: bool):
     """Pairs of a tile whose groups differ and whose sketches may be similar enough.
 
-    Without ``every``, only the most similar partner of each member.
+    Without ``every``, only the most similar partner of each member. With it, a pair is named only
+    in the first bucket that it shares, so the number of shared buckets does not multiply it.
     """
     keys, limit = ["bucket", "tile"], (FINE if every else COARSE).limit()
 
@@ -171,6 +172,8 @@ def _name_pairs(every: bool):
         for f in _whole_groups(frames, keys):
             node, label = f["node"].to_numpy(), _matrix(f["label"], np.uint64)
             sketch, n = _matrix(f["sketch"], np.uint64), f["n_shingles"].to_numpy()
+            if every:
+                bands, bucket = np.stack(f["bands"].to_numpy()), f["bucket"].to_numpy()
             part, within = f["slice"].to_numpy(), (f["tile"] % 65536 == f["tile"] // 65536).to_numpy()
             changed = np.concatenate([[True], (f[keys].to_numpy()[1:] != f[keys].to_numpy()[:-1]).any(axis=1)])
             heads = np.flatnonzero(changed)
@@ -187,6 +190,8 @@ def _name_pairs(every: bool):
                 near = bits <= limit
                 a, b, bits = a[near], b[near], bits[near]
                 if every:
+                    first = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == bucket[a]
+                    a, b = a[first], b[first]
                     found.append((a, b))
                     held += len(a)
                     if held > _PAIRS_AT_ONCE:
@@ -265,7 +270,7 @@ def _candidates(members: DataFrame, sketches: DataFrame, every: bool) -> DataFra
               .withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
               .withColumn("to", F.explode(F.expr("sequence(0L, slices - 1)")))
               .select("bucket", (F.least("slice", "to") * 65536 + F.greatest("slice", "to")).alias("tile"),
-                      "slice", "node", "label", "n_shingles", "sketch"))
+                      "slice", "label", *sketches.columns))
     return (placed.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
             .mapInPandas(_name_pairs(every), "a binary, b binary").distinct())
 
@@ -303,7 +308,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketches = nodes.select("node", "n_shingles", "sketch")
         if every:
             fine = _from_texts(docs, nodes, contested.select("node").distinct(), _fine_sketches, "sketch")
-            sketches = nodes.select("node", "n_shingles").join(fine, "node")
+            sketches = nodes.select("node", "n_shingles", "bands").join(fine, "node")
         pairs = save(_candidates(contested, sketches, every), "pairs")
         links = _confirmed(docs, nodes, pairs).union(labels.select("node", "label").toDF("a", "b"))
         labels = connected_components(links).withColumnRenamed("root", "label")

@@ -17,6 +17,13 @@ class Bags(NamedTuple):
     features: np.ndarray
     bounds: np.ndarray
 
+    def take(self, words: np.ndarray) -> Bags:
+        """The bags of some words."""
+        sizes = self.bounds[words + 1] - self.bounds[words]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(ends[-1]) + np.repeat(self.bounds[words] - ends[:-1], sizes)
+        return Bags(self.features[at], ends)
+
     def sums(self, table: np.ndarray) -> np.ndarray:
         return np.add.reduceat(table[self.features], self.bounds[:-1]) if len(self.bounds) > 1 else table[:0]
 

@@ -31,7 +31,7 @@ STEPS, CHOICE_STEPS, BATCH = 320, 80, 128
 #: One text in so many is never learnt from.
 FOLDS = 5
 
-_FOLD = np.arange(256, dtype=np.int64)
+_FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
 
@@ -50,7 +50,7 @@ def _pieces(t: tokens.Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     owner = np.repeat(np.arange(len(starts)), size)
     at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + starts[owner] - 1
     code = np.zeros(len(at), np.int64)
-    data = np.append(_FOLD[t.data], 0)
+    data = np.append(_FOLD[t.data], np.uint8(0))
     for k in range(PIECE):
         inside = (at + k >= starts[owner]) & (at + k < ends[owner])
         code = code * 256 + np.where(inside, data[np.minimum(at + k, len(data) - 1)], 0)
@@ -108,16 +108,20 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Classifier:
     """
     t = tokens.texts(texts)
     w = tokens.words(t, _SEPARATORS)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(w.bounds))
-    code, owner = _pieces(t, w.starts, w.ends)
+    h, first, number = np.unique(tokens.word_hashes(t, w), return_index=True, return_inverse=True)
+    code, owner = _pieces(t, w.starts[first], w.ends[first])
+    codes, piece = np.unique(code, return_inverse=True)
+    pieces_of = Bags(piece, np.searchsorted(owner, np.arange(len(h) + 1)))
+    with_word, with_piece = np.zeros((2, len(h)), np.int64), np.zeros((2, len(codes)), np.int64)
+    for k, a, b in zip(toxic, w.bounds[:-1], w.bounds[1:], strict=True):
+        seen = np.unique(number[a:b])
+        with_word[k, seen] += 1
+        with_piece[k, np.unique(pieces_of.take(seen).features)] += 1
     known, odds = [], [np.zeros(1)]
     sizes = np.array([max(1, (toxic == k).sum()) for k in (0, 1)])
-    for values, of in ((tokens.word_hashes(t, w), text_of), (code, text_of[owner])):
-        distinct, number = np.unique(values, return_inverse=True)
-        pairs = np.unique(number * len(texts) + of)
-        count = [np.bincount((pairs // len(texts))[toxic[pairs % len(texts)] == k], minlength=len(distinct)) for k in (0, 1)]
-        often = count[0] + count[1] >= LEAST_TEXTS
-        known.append(distinct[often])
+    for values, count in ((h, with_word), (codes, with_piece)):
+        often = count.sum(axis=0) >= LEAST_TEXTS
+        known.append(values[often])
         odds.append(np.log((count[1][often] + 0.5) / sizes[1]) - np.log((count[0][often] + 0.5) / sizes[0]))
     net = Network(sum(map(len, odds)))
     net.p["E"][:, 0] = np.concatenate(odds) * 0.3
@@ -140,10 +144,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Classifier:
         distinct, local = np.unique(windows[batch], return_inverse=True)
         if distinct[0] < 0:
             distinct, local = distinct[1:], local - 1
-        sizes = np.diff(bags.bounds)[distinct]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(bags.bounds[distinct] - ends[:-1], sizes)
-        adam.step(net.gradients(Bags(bags.features[at], ends), local.reshape(-1, WINDOW), toxic[of[batch]]))
+        adam.step(net.gradients(bags.take(distinct), local.reshape(-1, WINDOW), toxic[of[batch]]))
     score = _logits(net, bags, windows)
     highest = np.full(len(texts), -30.0)
     np.maximum.at(highest, of, score)

@@ -47,16 +47,17 @@ def snapshot_diff(older: DataFrame, newer: DataFrame, key: str, compare: Sequenc
 
 
 def scd2_history(
-    snapshots: DataFrame, key: str, attrs: Sequence[str], day: str = "ingestion_date"
+    snapshots: DataFrame, key: str, attrs: Sequence[str], day: str = "ingestion_date", days: DataFrame | None = None
 ) -> DataFrame:
     """Type-2 versions from per-snapshot states (one row per key and snapshot day).
 
+    ``days`` holds every snapshot day in its ``day`` column, if some have no row in ``snapshots``.
     Consecutive snapshots (in the list of all snapshot days) with equal ``attrs`` (NULLs equal)
     form one version. ``valid_to`` is the first later snapshot day where the value differs or
     the key is absent; NULL for the current version. The window per key runs over at most one
     row per snapshot day.
     """
-    days = snapshots.select(day).distinct()
+    days = (snapshots if days is None else days).select(day).where(F.col(day).isNotNull()).distinct()
     days = days.withColumn("__idx", F.row_number().over(Window.orderBy(day)).cast("long"))
     rows = snapshots.join(F.broadcast(days), day)
     w = Window.partitionBy(key).orderBy("__idx")

@@ -104,7 +104,8 @@ def warehouse_rules() -> list[Rule]:
 
     Rules the raw data is known to break by design are warnings: ages outside 13..70, countries
     beyond the four main ones, completion above 1, and repeated series / fact keys caused by a
-    series carrying two genres.
+    series carrying two genres. So are all rules on staged feeds, which hold every snapshot as it
+    came, and on descriptive columns that cleaning leaves as they are.
     """
     rules: list[Rule] = []
 
@@ -114,6 +115,38 @@ def warehouse_rules() -> list[Rule]:
     def uq(model: str, col: str, severity: str = "error") -> None:
         rules.append(Rule(model, col, "unique", severity))
 
+    def expected(model: str, *cols: str) -> None:
+        rules.extend(Rule(model, c, "not_null", "warn") for c in cols)
+
+    for layer in ("stg", "base"):
+        expected(f"{layer}_contents", "title", "series_name", "season_number", "episode_number", "genre",
+                 "target_age_group", "production_type", "release_date", "duration_minutes", "production_cost_euros")
+        expected(f"{layer}_users", "country", "subscription_type")
+        expected(f"{layer}_viewing_logs", "user_id", "content_id", "start_timestamp", "end_timestamp", "device_type", "os")
+        expected(f"{layer}_social_mentions", "content_id", "platform", "author_id", "likes_count", "shares_count",
+                 "publication_timestamp")
+        for col, parent in (("user_id", "users"), ("content_id", "contents")):
+            rules.append(Rule(f"{layer}_viewing_logs", col, "relationships", "warn",
+                              parent=f"{layer}_{parent}", parent_field=col))
+    for model, key, *cols in (
+        ("stg_contents", "content_id"),
+        ("stg_users", "user_id", "registration_date", "age"),
+        ("stg_viewing_logs", "session_id", "watch_duration_seconds"),
+        ("stg_social_mentions", "mention_id", "mention_text", "content_title_mentioned"),
+    ):
+        expected(model, key, *cols)
+        uq(model, key, "warn")
+    rules.append(Rule("stg_users", "age", "accepted_range", "warn", lo=13, hi=70))
+    expected("viewing_enriched", "total_duration_minutes", "start_timestamp", "end_timestamp", "viewing_date",
+             "device_type", "os")
+    expected("dim_users", "country", "age")
+    expected("dim_content", "title", "season_number", "episode_number", "release_date", "release_year",
+             "duration_minutes", "production_cost_euros")
+    expected("dim_series", "series_name", "genre", "target_age_group", "first_release_year", "total_seasons",
+             "total_episodes")
+    rules.append(Rule("dim_series", "genre", "accepted_values", "warn", values=GENRES))
+    expected("fct_viewings", "start_timestamp", "end_timestamp")
+
     nn("base_contents", "content_id")
     uq("base_contents", "content_id")
     nn("base_users", "user_id", "registration_date", "age")
@@ -123,7 +156,8 @@ def warehouse_rules() -> list[Rule]:
     nn("base_social_mentions", "mention_id", "mention_text", "content_title_mentioned")
     uq("base_social_mentions", "mention_id")
     for m, c, vals in VALUE_RULES:
-        rules.append(Rule(m, c, "accepted_values", "warn", values=vals))
+        for model in (m, m.replace("base_", "stg_")):
+            rules.append(Rule(model, c, "accepted_values", "warn", values=vals))
     rules.append(Rule("base_users", "age", "accepted_range", "warn", lo=13, hi=70))
     nn("viewing_enriched", "session_id", "user_id", "content_id", "series_sk", "watch_duration_seconds",
        "view_duration_minutes", "completion_rate", "is_completed_view")

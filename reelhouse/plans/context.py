@@ -2,9 +2,8 @@
 
 Each model is built once per ``Models`` object and reused, so a job that needs the enriched
 sessions and the cleaned mentions plans each of them once. Nothing is executed until a job's
-result is written or collected, apart from one small job that finds each feed's snapshot days,
-row counts and (for the catalogue and accounts) in-memory size, which fixes the latest snapshot
-as a literal filter and bounds the broadcast sides.
+result is written or collected, apart from small jobs over the feeds that it needs: the newest
+snapshot day, which becomes a literal filter, and the size of a side that may be broadcast.
 """
 
 from __future__ import annotations
@@ -13,18 +12,13 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.operators.cleaning import snapshot_at
-from reelhouse.operators.joins import row_bytes
+from reelhouse.operators.cleaning import latest_day, snapshot_at
+from reelhouse.operators.joins import measured_bytes
 from reelhouse.plans import base as B
 from reelhouse.plans import star
-from reelhouse.sources.schemas import FEEDS
 from reelhouse.sources.tables import read_feed, read_title_list
 
-# Feeds whose latest snapshot may be broadcast, so their size is measured.
-SIZED_FEEDS = ("contents", "users")
-
 
 class Models:
     """The models of the feeds under ``root`` (``root/<feed>.parquet``)."""
@@ -41,7 +35,8 @@ class Models:
         self.as_of = as_of
         self.loaded_at = loaded_at
         self._raw: dict[str, DataFrame] = {}
-        self._stats: dict[str, dict[dt.date, tuple[int, int]]] | None = None
+        self._days: dict[str, dt.date | None] = {}
+        self._bytes: dict[str, int] = {}
 
     def raw(self, feed: str) -> DataFrame:
         if feed not in self._raw:
@@ -54,41 +49,18 @@ class Models:
     def stg(self, feed: str) -> DataFrame:
         return B.stage(self.raw(feed), feed)
 
-    def snapshot_stats(self) -> dict[str, dict[dt.date, tuple[int, int]]]:
-        """Per feed and snapshot day: (rows, bytes). One Spark job for all four feeds.
-
-        Bytes bound the day's rows held in memory and are measured for the catalogue and the
-        accounts only (the sides that may be broadcast); the session and mention feeds are
-        grouped on the snapshot column alone, which reads no other column.
-        """
-        if self._stats is None:
-            parts = []
-            for feed in FEEDS:
-                raw = self.raw(feed)
-                size = row_bytes(raw) if feed in SIZED_FEEDS else F.lit(0)
-                parts.append(raw.select(F.lit(feed).alias("feed"), "ingestion_date", size.cast("long").alias("b")))
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            # One grouping over the union: a single shuffle, partially aggregated per scan.
-            grouped = union.groupBy("feed", "ingestion_date").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("b").alias("b")
-            )
-            stats: dict[str, dict[dt.date, tuple[int, int]]] = {f: {} for f in FEEDS}
-            for r in grouped.collect():
-                if r["ingestion_date"] is not None:
-                    stats[r["feed"]][r["ingestion_date"]] = (int(r["n"]), int(r["b"] or 0))
-            self._stats = stats
-        return self._stats
-
     def latest_day(self, feed: str) -> dt.date | None:
-        days = self.snapshot_stats()[feed]
-        return max(days) if days else None
+        """The feed's newest snapshot day, looked up when first needed."""
+        if feed not in self._days:
+            self._days[feed] = latest_day(self.raw(feed))
+        return self._days[feed]
 
     def latest_bytes(self, feed: str) -> int:
-        """Upper bound of the in-memory size of the feed's latest snapshot."""
-        day = self.latest_day(feed)
-        return self.snapshot_stats()[feed][day][1] if day is not None else 0
+        """Upper bound of the in-memory size of the feed's latest snapshot, measured when a join
+        first asks for it."""
+        if feed not in self._bytes:
+            self._bytes[feed] = measured_bytes(self.latest(feed))
+        return self._bytes[feed]
 
     def latest(self, feed: str) -> DataFrame:
         """Staged rows of the feed's latest snapshot."""

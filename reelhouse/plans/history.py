@@ -51,7 +51,8 @@ def snapshot_changes(stg_users: DataFrame, older: dt.date | None = None, newer:
 def users_history(stg_users: DataFrame) -> DataFrame:
     """Type-2 history of accounts over all user snapshots."""
     per_snapshot = clean_every_snapshot(stg_users, "users").select("ingestion_date", "user_id", *USER_ATTRS)
-    return scd2_history(per_snapshot, "user_id", USER_ATTRS)
+    # A day whose rows were all rejected is a snapshot still, and ends the versions before it.
+    return scd2_history(per_snapshot, "user_id", USER_ATTRS, days=stg_users)
 
 
 def cleaned_sessions(stg_logs: DataFrame, day: dt.date) -> DataFrame:
@@ -60,11 +61,11 @@ def cleaned_sessions(stg_logs: DataFrame, day: dt.date) -> DataFrame:
 
 
 def incremental_session_upsert(
-    table: VersionedTable, stg_logs: DataFrame, older: dt.date, newer: dt.date, create: bool = True
+    table: VersionedTable, stg_logs: DataFrame, older: dt.date, newer: dt.date
 ) -> DataFrame:
-    """Build the sessions table from the ``older`` snapshot (when ``create``), then upsert the
-    cleaned ``newer`` snapshot into it by session id."""
-    if create or table.current() is None:
+    """Upsert the cleaned ``newer`` snapshot into the sessions table by session id. A table that
+    does not exist yet is first built from the ``older`` snapshot."""
+    if table.current() is None:
         table.commit(cleaned_sessions(stg_logs, older))
     return table.merge(cleaned_sessions(stg_logs, newer), "session_id")
 

@@ -275,6 +275,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """
     m = Models(spark, root)
     models = {
+        **{name: m.stg(feed) for name, feed in W.STAGED.items()},
         "base_contents": m.contents, "base_users": m.users, "base_viewing_logs": m.logs,
         "base_social_mentions": m.mentions, "viewing_enriched": m.enriched,
         "dim_users": star.dim_users(m.users, AS_OF),
@@ -372,18 +373,19 @@ def users_history(spark: SparkSession, root: str, out_root: str | None = None) -
 
 
 def incremental_session_upsert(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Sessions table built from the previous snapshot, then upserted with the newest one."""
+    """The newest snapshot upserted into the sessions table under ``out_root``; a new table starts
+    from the previous snapshot, if there is one."""
     stg = Models(spark, root).stg("viewing_logs")
-    newer, older = H.latest_days(stg, 2)
+    days = H.latest_days(stg, 2)
     target = out_root or fresh_dir(spark, "sessions")
-    return H.incremental_session_upsert(VersionedTable(spark, f"{target}/sessions"), stg, older, newer)
+    return H.incremental_session_upsert(VersionedTable(spark, f"{target}/sessions"), stg, days[-1], days[0])
 
 
 def late_session_report(spark: SparkSession, root: str) -> DataFrame:
     """Sessions first seen in the newest snapshot that started before the previous one."""
     stg = Models(spark, root).stg("viewing_logs")
-    newer, older = H.latest_days(stg, 2)
-    return H.late_session_report(stg, older, newer)
+    days = H.latest_days(stg, 2)
+    return H.late_session_report(stg, days[-1], days[0])
 
 
 # -- landing and the full build -------------------------------------------------------------

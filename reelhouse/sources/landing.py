@@ -4,8 +4,8 @@ Layout: ``<root>/<source>/ingestion_date=YYYY-MM-DD/part-*``. Each source has it
 so replacing one day of one source never touches another source or day. The snapshot date is
 not stored in the files; readers take it from the folder name through partition discovery.
 
-CSV has no native NULL, so NULL is written as ``\\N`` and the empty string as ``""``; both read
-back as they were. White space is kept on both sides. Readers pass the declared schema with
+NULL is written as nothing and the empty string as ``""``; both read back as they were, as do line
+breaks and white space. Readers pass the declared schema with
 ``mode=FAILFAST``: a value that does not fit its type fails the read instead of becoming NULL.
 """
 
@@ -21,13 +21,14 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 from reelhouse.sources import schemas
 from reelhouse.sources.files import path_exists
 
-CSV_NULL = "\\N"
+#: What the parser puts in place of an empty unquoted field; it never stands in a file.
+CSV_NULL = "\ufdd0"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "nullValue": CSV_NULL,
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -37,6 +38,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "nullValue": CSV_NULL,
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from reelhouse.operators.history import VersionedTable, scd2_history, snapshot_diff
+from reelhouse.plans.history import incremental_session_upsert, users_history
 
 D = dt.date
 
@@ -33,6 +34,26 @@ def test_scd2_versions_with_an_absence(spark):
     ]
 
 
+def test_snapshot_without_valid_rows_ends_a_version(spark):
+    rows = [(D(2026, 1, 1), "u", D(2025, 1, 1), "FR", 20, "Gratuit"), (D(2026, 1, 2), "u", None, "FR", 20, "Gratuit")]
+    df = spark.createDataFrame(rows, "ingestion_date date, user_id string, registration_date date, country string, "
+                                     "age long, subscription_type string")
+    assert [(r["valid_from"], r["valid_to"]) for r in users_history(df).collect()] == [(D(2026, 1, 1), D(2026, 1, 2))]
+
+
+def test_upsert_keeps_sessions_of_an_existing_table(spark, scratch):
+    def logs(day: int, *ids: str):
+        rows = [(i, "u", "c", None, None, 60, "pc", "linux", D(2026, 1, day)) for i in ids]
+        return spark.createDataFrame(rows, "session_id string, user_id string, content_id string, start_timestamp "
+                                           "timestamp_ntz, end_timestamp timestamp_ntz, watch_duration_seconds long, "
+                                           "device_type string, os string, ingestion_date date")
+
+    table = VersionedTable(spark, f"{scratch}/sessions")
+    incremental_session_upsert(table, logs(1, "a"), D(2026, 1, 1), D(2026, 1, 1))
+    later = incremental_session_upsert(table, logs(2, "b").union(logs(3, "c")), D(2026, 1, 2), D(2026, 1, 3))
+    assert sorted(r["session_id"] for r in later.collect()) == ["a", "c"]
+
+
 def test_versioned_merge_is_idempotent(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t")
     table.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))

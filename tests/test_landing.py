@@ -15,18 +15,19 @@ D1, D2 = dt.date(2026, 11, 30), dt.date(2026, 12, 1)
 
 def tricky_users(spark, day):
     # Made-up accounts whose values stress the CSV writer: padding, tabs, quotes, commas,
-    # accents, empty strings and NULLs.
+    # accents, line breaks, backslashes, empty strings and NULLs.
     rows = [
         (" u1 ", dt.date(2025, 1, 1), "fr\t", 10, 'Gra"tuit, ou pas', day),
         ("u2", dt.date(2024, 3, 2), "", None, None, day),
         ("u3", None, "Éire ", 30, "Gratuit", day),
         ("u3", None, "Éire ", 30, "Gratuit", day),
+        (None, None, "\\N", 31, "two\nlines\r\nor \\ three", day),
     ]
     return spark.createDataFrame(rows, schemas.with_snapshot(schemas.USERS))
 
 
 def multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_csv_round_trip_keeps_values(spark, scratch):
@@ -51,7 +52,7 @@ def test_rerun_replaces_only_that_day(spark, scratch):
     landing.land_snapshot(changed, scratch, "users", D2)
     back = landing.scan_snapshots(spark, scratch, "users")
     counts = {r["ingestion_date"]: r["count"] for r in back.groupBy("ingestion_date").count().collect()}
-    assert counts == {D1: 4, D2: 1}
+    assert counts == {D1: 5, D2: 1}
 
 
 def test_malformed_value_fails_the_read(spark, scratch):
@@ -76,7 +77,7 @@ def test_ingest_and_manifest(spark, scratch):
         "contents": spark.createDataFrame([], schemas.with_snapshot(schemas.CONTENTS)),
     }
     report = {r["source"]: r for r in landing.ingest_daily_snapshot(spark, feeds, scratch, D2).collect()}
-    assert report["users"]["row_count"] == 4 and not report["users"]["missing"]
+    assert report["users"]["row_count"] == 5 and not report["users"]["missing"]
     assert report["users"]["byte_count"] > 0
     manifest = {r["source"]: r for r in landing.landing_manifest(spark, scratch, D1).collect()}
     assert set(manifest) == set(schemas.FEEDS)

@@ -8,7 +8,7 @@ table for the row-level rules, and ``enforce`` fails a run on an error-level fai
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,6 @@ class Rule:
     hi: float | None = None
     parent: str | None = None
     parent_field: str | None = None
-    params: dict = field(default_factory=dict)
 
 
 REPORT_SCHEMA = StructType(
@@ -99,9 +98,9 @@ REPORT_SCHEMA = StructType(
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Evaluate ``rules`` over ``tables`` into (model, column_name, rule, severity, failures,
-    status). Row-level rules (not_null, accepted_range) of one model share a single aggregate
-    pass; set rules (unique, accepted_values, relationships) are grouped queries. All parts
-    are unioned lazily; nothing is collected.
+    status). Row-level rules (not_null, accepted_range, accepted_values) of one model share a
+    single aggregate pass; set rules (unique, relationships) are grouped queries. All parts are
+    unioned lazily; nothing is collected.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Rule]] = {}
@@ -109,13 +108,15 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequ
         by_model.setdefault(r.model, []).append(r)
     for model, model_rules in by_model.items():
         df = tables[model]
-        row_rules = [r for r in model_rules if r.kind in ("not_null", "accepted_range")]
+        row_rules = [r for r in model_rules if r.kind in ("not_null", "accepted_range", "accepted_values")]
         if row_rules:
             aggs = []
             for i, r in enumerate(row_rules):
                 c = F.col(r.column)
                 if r.kind == "not_null":
                     cond = c.isNull()
+                elif r.kind == "accepted_values":
+                    cond = c.isNotNull() & ~c.isin(list(r.values))
                 else:
                     bad = F.lit(False)
                     if r.lo is not None:
@@ -137,10 +138,6 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequ
         for r in model_rules:
             if r.kind == "unique":
                 bad = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-            elif r.kind == "accepted_values":
-                bad = check_accepted_values(df, r.column, r.values).agg(
-                    F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")
-                )
             elif r.kind == "relationships":
                 parent = tables[r.parent]
                 bad = check_relationships(df, r.column, parent, r.parent_field or r.column).agg(

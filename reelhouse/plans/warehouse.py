@@ -1,9 +1,9 @@
 """Full daily refresh of the warehouse: raw feeds to staging and base views, the enriched
 sessions, five dimensions and the fact as tables, then the quality checks.
 
-Stored models are written once and read back, so the enriched sessions feed the content
-dimension, the series dimension and the fact from Parquet instead of being recomputed three
-times. Each table is committed as a new version (``operators.history.VersionedTable``): a run
+Stored models are written once and read back: each cleaned feed sits in a table behind its base
+view, so that the dimensions, the checks and the counts do not clean it again, and the enriched
+sessions feed the content dimension, the series dimension and the fact from Parquet. Each table is committed as a new version (``operators.history.VersionedTable``): a run
 stopped part-way leaves the previous version in force and a rerun writes the same rows.
 """
 
@@ -71,14 +71,14 @@ def build_warehouse(
     published: dict[str, DataFrame] = {}
     for name, feed in STAGED.items():
         published[name] = materialize_view(models.stg(feed), name)
-    for name, feed in BASE.items():
-        published[name] = materialize_view(models.base(feed), name)
 
     def table(name: str, df: DataFrame) -> DataFrame:
-        published[name] = materialize_table(spark, df, out_root, name)
-        published[name].createOrReplaceTempView(name)
+        published[name] = materialize_view(materialize_table(spark, df, out_root, name), name)
         return published[name]
 
+    for name, feed in BASE.items():
+        table(name, models.base(feed))
+
     contents, users, logs, mentions = (published[n] for n in BASE)
     enriched = table(
         "viewing_enriched",

@@ -1,14 +1,15 @@
 """Remove passages of lines that repeat across documents.
 
-Texts are cut into chunks of lines where a rolling hash over two neighbouring lines says so, so a
-passage is cut alike wherever it stands. Chunks of several lines, and single lines as long as a
-passage, are counted globally by hash; those that repeat are then grouped by their very bytes, and
-all but the first occurrence are cut out.
+A passage is a run of whole lines with 50 words or more. Every line starts the shortest passage that
+begins with it and ends the shortest one that closes with it. Those depend on their own lines only,
+and together they cover any longer run, so a run is found whole whatever stands around it. All
+occurrences but the first are cut out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,78 +19,93 @@ from pyspark.sql import functions as F
 from reelhouse.llm import tokens
 from reelhouse.llm.tables import save, table
 
-#: A chunk ends after one in so many lines on average.
-LINES_PER_CHUNK = 3
-#: A line of this many words is a passage of its own.
+#: Lines that repeat with fewer words than this in a row stay.
 PASSAGE_WORDS = 50
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortest(begin: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest passages from and up to each line.
+
+    Line i has the words begin[i] to end[i]; text k has the lines bounds[k] to bounds[k + 1].
+    """
+    line = np.arange(len(begin))
+    text = np.searchsorted(bounds, line, "right") - 1
+    last = np.searchsorted(end, begin + PASSAGE_WORDS)
+    first = np.searchsorted(begin, end - PASSAGE_WORDS, "right") - 1
+    down, up = last < bounds[text + 1], first >= bounds[text]
+    pairs = np.concatenate([np.stack([line[down], last[down]]), np.stack([first[up], line[up]])], axis=1)
+    first, last = np.unique(pairs, axis=1)
+    return first, last
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in tokens.pieces(batch, "text"):
             t = tokens.texts(part.column("text"))
-            lines = tokens.words(t, b"\n")
-            if not len(lines.starts):
+            words, lines = tokens.words(t).starts, tokens.words(t, b"\n")
+            begin, end = np.searchsorted(words, lines.starts), np.searchsorted(words, lines.ends)
+            filled = end > begin
+            starts, ends = lines.starts[filled], lines.ends[filled]
+            bounds = np.concatenate([[0], np.cumsum(filled)])[lines.bounds]
+            first, last = _shortest(begin[filled], end[filled], bounds)
+            if not len(first):
                 continue
-            starts = tokens.words(t).starts
-            long = np.searchsorted(starts, lines.ends) - np.searchsorted(starts, lines.starts) >= PASSAGE_WORDS
-            h = tokens.word_hashes(t, lines, lower=False)
-            following = np.append(h[1:], np.uint64(0))
-            heads = tokens.mix(h * np.uint64(3) + following) % np.uint64(LINES_PER_CHUNK) == 0
-            heads |= long
-            heads[1:] |= long[:-1]
-            heads[lines.bounds[:-1][lines.bounds[:-1] < len(heads)]] = True
-            first = np.flatnonzero(heads)
-            last = np.append(first[1:], len(heads)) - 1
-            use = (last > first) | long[first]
-            first, last = first[use], last[use]
-            owner = np.searchsorted(lines.bounds, first, "right") - 1
-            start, stop = lines.starts[first], lines.ends[last]
-            raw = t.data.tobytes()
+            # Empty lines do not count: only filled ones and a newline after each are compared.
+            edges = np.bincount(starts, minlength=len(t.data) + 2) - np.bincount(ends + 1, minlength=len(t.data) + 2)
+            used = np.cumsum(edges)[: len(t.data)] > 0
+            place, raw = np.concatenate([[0], np.cumsum(used)]), memoryview(t.data[used])
+            start, stop = starts[first], ends[last]
+            digests = [blake2b(raw[a:b], digest_size=16).digest()
+                       for a, b in zip(place[start].tolist(), place[stop].tolist(), strict=True)]
+            owner = np.searchsorted(bounds, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(owner)), part.column("text_hash").take(pa.array(owner)),
-                 pa.array(start - t.offsets[owner]), pa.array(stop - t.offsets[owner]),
-                 pa.array([raw[a:b] for a, b in zip(start, stop, strict=True)], pa.binary())],
-                ["doc_id", "text_hash", "start", "stop", "chunk"])
+                 pa.array(start - t.offsets[owner]), pa.array(stop - t.offsets[owner]), pa.array(digests, pa.binary())],
+                ["doc_id", "text_hash", "start", "stop", "digest"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every occurrence but the first of each repeated chunk: doc_id, text_hash, start, stop (bytes).
+    """Every occurrence but the first of each shortest passage: doc_id, text_hash, start, stop (bytes).
 
-    The first is the one with the smallest doc_id, then text and place. Both joins with texts are
-    merge joins at every size: what repeats grows with the corpus, too large to send everywhere.
+    The first is the one with the smallest doc_id, then text and place; what overlaps it in its own
+    text is no repetition. Passages are told apart by 128-bit digests. The joins are merge joins at
+    every size: what repeats grows with the corpus, too large to send everywhere.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = save(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                  .mapInArrow(_chunks, f"doc_id {kind}, text_hash long, start long, stop long, chunk binary")
-                  .withColumn("hash", F.xxhash64("chunk")), "chunks")
-    hashes = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeated = save(chunks.join(hashes.hint("merge"), "hash"), "repeated")
-    place = F.struct("doc_id", "text_hash", "start")
-    first = repeated.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    return (repeated.join(first, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
+    passages = save(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+                    .mapInArrow(_passages, f"doc_id {kind}, text_hash long, start long, stop long, digest binary"),
+                    "passages")
+    first = save(passages.groupBy("digest")
+                 .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "stop")).alias("first"))
+                 .where("n > 1").select("digest", "first"), "first")
+    return (passages.join(first.hint("merge"), "digest")
+            .where("not (doc_id <=> first.doc_id and text_hash = first.text_hash and start < first.stop)")
             .select("doc_id", "text_hash", "start", "stop"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) without repeated passages, and n_removed, the chunks cut from a text.
+    """``docs`` (doc_id, text) without repeated passages, and n_removed, the runs of lines cut from a text.
 
-    A line ends at a newline; empty lines belong to the chunk around them. What is cut are the
-    lines themselves, so the newlines at their ends stay. Rows that repeat both id and text count
+    A line ends at a newline; empty lines within a passage go with it. What is cut are the lines
+    themselves, so the newline at the end of a run stays. Rows that repeat both id and text count
     as one document and are cut alike. Null and empty texts stay as they are. A column n_removed
     of the input is replaced; all others are kept.
     """
     cuts = save(repeated_passages(docs).distinct().groupBy("doc_id", "text_hash")
                 .agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("__cuts"))
                 .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "__cuts"), "cuts")
-    rest = """aggregate(__cuts, struct(cast('' as binary) as kept, 0L as at),
-        (s, c) -> struct(concat(s.kept, substring(cast(text as binary), cast(s.at + 1 as int),
-                                                  cast(c.start - s.at as int))) as kept, c.stop as at),
-        s -> cast(concat(s.kept, substring(cast(text as binary), cast(s.at + 1 as int))) as string))"""
+    # Passages that overlap or follow each other line by line are one run.
+    rest = """aggregate(__cuts, struct(cast('' as binary) as kept, -2L as at, 0 as n),
+        (s, c) -> if(c.start <= s.at + 1, struct(s.kept as kept, greatest(s.at, c.stop) as at, s.n as n),
+                     struct(concat(s.kept, substring(cast(text as binary), cast(greatest(s.at, 0L) + 1 as int),
+                                                     cast(c.start - greatest(s.at, 0L) as int))) as kept,
+                            c.stop as at, s.n + 1 as n)),
+        s -> struct(cast(concat(s.kept, substring(cast(text as binary), cast(s.at + 1 as int))) as string) as text, s.n as n))"""
     kept = [c for c in docs.columns if c.lower() != "n_removed"]
     return (docs.join(cuts.hint("merge"), F.expr("doc_id <=> __id and xxhash64(text) = __hash"), "left")
-            .withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.expr(rest)))
-            .select(*kept, F.when(F.col("__cuts").isNull(), 0).otherwise(F.size("__cuts")).alias("n_removed")))
+            .withColumn("__rest", F.when(F.col("__cuts").isNotNull(), F.expr(rest)))
+            .withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.col("__rest.text")))
+            .select(*kept, F.coalesce("__rest.n", F.lit(0)).alias("n_removed")))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -159,6 +159,25 @@ def test_repeated_passages_are_cut_once(spark, documents):
     assert got[1] == (rows[0][1], 0) and got[2] == ("\nthree", 1) and got[3] == ("one", 0)
 
 
+def test_passages_of_short_lines_are_cut_whole(spark, documents):
+    rows, expected = [], {}
+    for n in range(3, 11):
+        for k in range(4):
+            words = prose(100 * n + k, 60)
+            passage = "\n".join(" ".join(words[60 * i // n : 60 * (i + 1) // n]) for i in range(n))
+            before, after = (" ".join(prose(5000 + 100 * n + 10 * k + i, 8)) for i in (0, 1))
+            i = 1000 * n + 10 * k
+            rows += [(i, f"start {i}\n{passage}\nend {i}"), (i + 1, f"{before}\n{passage}\n{after}"),
+                     (i + 2, passage.replace("\n", "\n\n", 1))]
+            expected |= {i: (rows[-3][1], 0), i + 1: (f"{before}\n\n{after}", 1), i + 2: ("", 1)}
+    short = "\n".join(" ".join(prose(i, 9)) for i in range(5))
+    turn = "\n".join(["ten words that come again and again in this text"] * 12)
+    rows += [(1, f"a\n{short}\nb"), (2, f"c\n{short}\nd"), (3, turn)]
+    expected |= {1: (rows[-3][1], 0), 2: (rows[-2][1], 0), 3: (turn[: 5 * 49], 1)}
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_passages(documents(rows)).collect()}
+    assert got == expected
+
+
 def test_usual_forms_and_others_are_found(spark, documents):
     text = "é a.b@c.de, 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (736) 555-2678"
     assert personal_data.pattern_spans(text) == [(0, 2, 10), (1, 12, 19), (2, 31, 50), (3, 52, 69)]

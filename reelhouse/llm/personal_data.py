@@ -21,8 +21,10 @@ from reelhouse.llm.crf import Crf, word_features
 from reelhouse.llm.tables import table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Longer lines are decoded in parts of so many words.
-LINE_WORDS = 128
+#: Longer lines are decoded in parts that start every so many words and share some with the next.
+PART_WORDS, SHARED_WORDS = 128, 64
+#: A contact counts only where it is this far from a cut; one of up to 32 words is so in some part.
+EDGE_WORDS = SHARED_WORDS // 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -124,9 +126,11 @@ def _model_spans(t: tokens.Texts, model: Crf) -> list[tuple[int, int, int]]:
     scored = model.word_scores(word_features(t, w)[first])
     begin = np.searchsorted(w.starts, lines.starts)
     size = np.searchsorted(w.starts, lines.ends) - begin
-    parts = -(-size // LINE_WORDS)
+    parts = np.where(size > 0, np.maximum(-(-(size - SHARED_WORDS) // PART_WORDS), 1), 0)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin, size = np.repeat(begin, parts) + nth * LINE_WORDS, np.minimum(np.repeat(size, parts) - nth * LINE_WORDS, LINE_WORDS)
+    rest = np.repeat(size, parts) - nth * PART_WORDS
+    begin, size = np.repeat(begin, parts) + nth * PART_WORDS, np.minimum(rest, PART_WORDS + SHARED_WORDS)
+    least, most = np.where(nth > 0, EDGE_WORDS, 0), np.where(rest > size, size - EDGE_WORDS, size)
     order, found, i = np.argsort(size, kind="stable"), [], 0
     while i < len(order):
         rows = order[i : i + max(1, 1 << 14 >> int(size[order[i]]).bit_length())]
@@ -137,9 +141,19 @@ def _model_spans(t: tokens.Texts, model: Crf) -> list[tuple[int, int, int]]:
             end = c + 1
             while end < label.shape[1] and inside[r, end] and label[r, end] == label[r, c] + 1:
                 end += 1
-            found.append(((int(label[r, c]) - 1) // 2, int(w.starts[at[r, c]]), int(w.ends[at[r, end - 1]])))
+            if c >= least[rows[r]] and end <= most[rows[r]]:
+                found.append(((int(label[r, c]) - 1) // 2, int(w.starts[at[r, c]]), int(w.ends[at[r, end - 1]])))
         i += len(rows)
-    return found
+    return _apart(found)
+
+
+def _apart(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans by place, without those that overlap an earlier or longer one: parts may share some."""
+    out: list[tuple[int, int, int]] = []
+    for span in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if not out or span[1] >= out[-1][2]:
+            out.append(span)
+    return out
 
 
 def _search(broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

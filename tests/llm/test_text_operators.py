@@ -187,6 +187,15 @@ def test_usual_forms_and_others_are_found(spark, documents):
     assert [(s["start"], s["end"]) for s in got[2]["added"]] == [(11, 41)]
 
 
+def test_contacts_are_found_whole_anywhere_in_a_long_line(spark, documents):
+    # The address is made up for this test.
+    rows = [(n, " ".join(["plain"] * n + ["write to bob dot ray at example dot org today"] + ["plain"] * (400 - n)))
+            for n in range(100, 340)]
+    for r in personal_data.find_personal_data(documents(rows)).collect():
+        start = 6 * r["doc_id"] + len("write to ")
+        assert [(s["start"], s["end"]) for s in r["added"]] == [(start, start + len("bob dot ray at example dot org"))], r["doc_id"]
+
+
 def test_quality_counts_match_plain_python(spark, documents):
     rows = [(100 + i, " ".join(prose(i, 80))) for i in range(40)] + [(90, "same line\nsame line\n\n" * 30), (91, "a#b $ é"), *ODD]
     for r in quality.judge_quality(documents(rows).where("doc_id is not null and doc_id <> 7")).collect():

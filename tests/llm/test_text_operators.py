@@ -209,6 +209,18 @@ def test_quality_counts_match_plain_python(spark, documents):
         assert r["kept"] == (r["doc_id"] >= 100)
 
 
+def test_short_gibberish_is_rejected_and_short_prose_kept(spark, documents):
+    # All texts are made up for this test; the gibberish is deliberate.
+    known = ("the river runs past old houses and children play near water while their parents talk about dinner "
+             "some people walk home after work others wait for trains that never come on time in winter").split()
+    r = random.Random(5)
+    rows = [(i, " ".join(r.choice(known) for _ in range(12 + i % 30 if i < 60 else 200))) for i in range(300)]
+    rows += [(1000 + n, " ".join("".join(r.choice("qxzjvkwpy") for _ in range(6)) for _ in range(n))) for n in range(10, 50)]
+    got = {r["doc_id"]: r for r in quality.judge_quality(documents(rows)).collect()}
+    assert all(r["kept"] == (i < 1000) for i, r in got.items() if not r["base_failed"])
+    assert not any(got[i]["base_failed"] for i in range(1000 + 10, 1000 + 50))
+
+
 def test_language_model_probabilities_sum_to_one():
     random_codes = np.random.default_rng(2).integers(0, quality.CLASSES**4, 5000)
     grams, n = np.unique(random_codes % 6 + random_codes // 99 % 6 * 32 + random_codes // 9999 % 6 * 1024, return_counts=True)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import tokens
-from reelhouse.llm.tables import table
+from reelhouse.llm.tables import save, table
 
 #: A: few words, B: few different words, C: many capitals, D: symbols, E: a copy of an earlier text.
 FILTERS = "ABCDE"
@@ -68,8 +68,8 @@ def failures(docs: DataFrame) -> DataFrame:
     with a null doc_id never does.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(
-        _failures, f"doc_id {kind}, lang string, fails int, digest binary")
+    rows = save(docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(
+        _failures, f"doc_id {kind}, lang string, fails int, digest binary"), "failures")
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     copy = F.col("first").isNull() & F.col("doc_id").isNotNull()
     return rows.join(first.hint("merge"), ["digest", "doc_id"], "left").select(

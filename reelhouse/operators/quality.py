@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -28,11 +28,12 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return counts.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, failures)")
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values of ``col`` that occur on more than one row, with their count."""
+def check_unique(df: DataFrame, col: str, within: Sequence[str] = ()) -> DataFrame:
+    """Non-NULL values of ``col`` that occur on more than one row (with equal ``within`` columns),
+    with their count."""
     return (
         df.where(F.col(col).isNotNull())
-        .groupBy(col)
+        .groupBy(*within, col)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -49,13 +50,7 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 
 def check_accepted_range(df: DataFrame, col: str, lo: float | None, hi: float | None) -> DataFrame:
     """Rows whose non-NULL ``col`` lies outside the inclusive bounds."""
-    c = F.col(col)
-    bad = F.lit(False)
-    if lo is not None:
-        bad = bad | (c < lo)
-    if hi is not None:
-        bad = bad | (c > hi)
-    return df.where(c.isNotNull() & bad)
+    return df.where(_outside(Rule("", col, "accepted_range", lo=lo, hi=hi)))
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
@@ -71,7 +66,8 @@ class Rule:
     """One declared check on one model column.
 
     kind: 'not_null', 'unique', 'accepted_values', 'accepted_range' or 'relationships'.
-    severity: 'error' fails the run, 'warn' is only reported.
+    severity: 'error' fails the run, 'warning' is only reported.
+    within: columns that a unique value may differ in and occur again.
     """
 
     model: str
@@ -83,6 +79,7 @@ class Rule:
     hi: float | None = None
     parent: str | None = None
     parent_field: str | None = None
+    within: tuple[str, ...] = ()
 
 
 REPORT_SCHEMA = StructType(
@@ -97,66 +94,56 @@ REPORT_SCHEMA = StructType(
 
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate ``rules`` over ``tables`` into (model, column_name, rule, severity, failures,
-    status). Row-level rules (not_null, accepted_range, accepted_values) of one model share a
-    single aggregate pass; set rules (unique, relationships) are grouped queries. All parts are
-    unioned lazily; nothing is collected.
+    """Evaluate ``rules`` over ``tables`` into (model, column_name, rule, severity, failures, status).
+
+    ``failures`` counts failing rows, and for unique and accepted_values distinct failing values.
+    ``status`` is 'pass' without failures, else 'fail'. NULL fails only not_null. The not_null and
+    accepted_range rules of a model share one aggregate pass, its accepted_values rules another one;
+    the rest are grouped queries. All parts are unioned lazily; nothing is collected.
     """
     parts: list[DataFrame] = []
+
+    def report(model: str, counts: DataFrame, done: Sequence[Rule]) -> None:
+        """Add the report rows of ``done``, whose failures are the columns r0, r1, ... of one row."""
+        entries = ", ".join(f"'{r.column}', '{r.kind}', '{r.severity}', r{i}" for i, r in enumerate(done))
+        parts.append(counts.selectExpr(f"stack({len(done)}, {entries}) as (column_name, rule, severity, failures)")
+                     .select(F.lit(model).alias("model"), "column_name", "rule", "severity", F.col("failures").cast("long")))
+
     by_model: dict[str, list[Rule]] = {}
     for r in rules:
         by_model.setdefault(r.model, []).append(r)
     for model, model_rules in by_model.items():
         df = tables[model]
-        row_rules = [r for r in model_rules if r.kind in ("not_null", "accepted_range", "accepted_values")]
-        if row_rules:
-            aggs = []
-            for i, r in enumerate(row_rules):
-                c = F.col(r.column)
-                if r.kind == "not_null":
-                    cond = c.isNull()
-                elif r.kind == "accepted_values":
-                    cond = c.isNotNull() & ~c.isin(list(r.values))
-                else:
-                    bad = F.lit(False)
-                    if r.lo is not None:
-                        bad = bad | (c < r.lo)
-                    if r.hi is not None:
-                        bad = bad | (c > r.hi)
-                    cond = c.isNotNull() & bad
-                aggs.append(F.count_if(cond).alias(f"r{i}"))
-            counts = df.agg(*aggs)
-            stack = ", ".join(
-                f"'{r.column}', '{r.kind}', '{r.severity}', r{i}" for i, r in enumerate(row_rules)
-            )
-            parts.append(
-                counts.selectExpr(
-                    f"stack({len(row_rules)}, {stack}) as (column_name, rule, severity, failures)"
-                ).select(F.lit(model).alias("model"), "column_name", "rule", "severity",
-                         F.col("failures").cast("long"))
-            )
+        by_row = [r for r in model_rules if r.kind in ("not_null", "accepted_range")]
+        if by_row:
+            failing = [F.col(r.column).isNull() if r.kind == "not_null" else _outside(r) for r in by_row]
+            report(model, df.agg(*[F.count_if(bad).alias(f"r{i}") for i, bad in enumerate(failing)]), by_row)
+        by_value = [r for r in model_rules if r.kind == "accepted_values"]
+        if by_value:
+            bad = [F.when(~F.col(r.column).isin(list(r.values)), F.struct(F.lit(i).alias("rule"), F.col(r.column).cast("string").alias("value")))
+                   for i, r in enumerate(by_value)]
+            found = df.select(F.explode(F.array_compact(F.array(*bad))).alias("bad")).select("bad.*").distinct()
+            report(model, found.agg(*[F.count_if(F.col("rule") == i).alias(f"r{i}") for i in range(len(by_value))]), by_value)
         for r in model_rules:
             if r.kind == "unique":
-                bad = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
+                bad = check_unique(df, r.column, r.within)
             elif r.kind == "relationships":
-                parent = tables[r.parent]
-                bad = check_relationships(df, r.column, parent, r.parent_field or r.column).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
+                bad = check_relationships(df, r.column, tables[r.parent], r.parent_field or r.column)
             else:
                 continue
-            parts.append(
-                bad.select(
-                    F.lit(model).alias("model"), F.lit(r.column).alias("column_name"),
-                    F.lit(r.kind).alias("rule"), F.lit(r.severity).alias("severity"),
-                    F.col("failures").cast("long"),
-                )
-            )
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA).withColumn("status", F.lit("pass"))
-    report = union_all(parts)
-    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
-    return report.withColumn("status", status)
+            report(model, bad.agg(F.count(F.lit(1)).alias("r0")), [r])
+    found = union_all(parts) if parts else spark.createDataFrame([], REPORT_SCHEMA)
+    return found.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def _outside(rule: Rule) -> Column:
+    """Whether the rule's column lies outside its bounds."""
+    c, bad = F.col(rule.column), F.lit(False)
+    if rule.lo is not None:
+        bad = bad | (c < rule.lo)
+    if rule.hi is not None:
+        bad = bad | (c > rule.hi)
+    return c.isNotNull() & bad
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -180,7 +167,7 @@ class QualityCheckError(RuntimeError):
 
 def enforce(report_rows: Sequence) -> None:
     """Raise on any error-level failure in collected report rows (a report is one row per rule)."""
-    failed = [r for r in report_rows if r["status"] == "fail"]
+    failed = [r for r in report_rows if r["failures"] and r["severity"] == "error"]
     if failed:
         names = ", ".join(f"{r['model']}.{r['column_name']}:{r['rule']}={r['failures']}" for r in failed)
         raise QualityCheckError(f"{len(failed)} error-level checks failed: {names}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,96 +99,79 @@ def relationships_report(logs: DataFrame, users: DataFrame, contents: DataFrame)
     return _union(parts)
 
 
+#: Columns of each model that may not be null. Cleaning guarantees those before the bar, so a null there
+#: is an error; the others pass on whatever the feeds hold.
+NOT_NULL = {
+    "stg_contents": "| content_id title series_name season_number episode_number genre target_age_group "
+                    "production_type release_date duration_minutes production_cost_euros",
+    "stg_users": "| user_id registration_date country age subscription_type",
+    "stg_viewing_logs": "| session_id user_id content_id start_timestamp end_timestamp watch_duration_seconds device_type os",
+    "stg_social_mentions": "| mention_id content_title_mentioned content_id platform author_id mention_text likes_count "
+                           "shares_count publication_timestamp",
+    "base_contents": "content_id | title series_name season_number episode_number genre target_age_group "
+                     "production_type release_date duration_minutes production_cost_euros",
+    "base_users": "user_id registration_date age | country subscription_type",
+    "base_viewing_logs": "session_id watch_duration_seconds | user_id content_id start_timestamp end_timestamp device_type os",
+    "base_social_mentions": "mention_id mention_text content_title_mentioned | content_id platform author_id likes_count "
+                            "shares_count publication_timestamp",
+    "viewing_enriched": "session_id user_id content_id watch_duration_seconds view_duration_minutes completion_rate "
+                        "is_completed_view | total_duration_minutes start_timestamp end_timestamp viewing_date device_type os",
+    "dim_users": "user_sk user_id days_since_registration | country age",
+    "dim_content": "content_sk content_id | title season_number episode_number release_date release_year duration_minutes "
+                   "production_cost_euros",
+    "dim_series": "series_sk | series_name genre target_age_group first_release_year total_seasons total_episodes",
+    "dim_devices": "device_sk device_type os |",
+    "dim_date": "date_sk full_date year quarter month week_number day_of_week is_weekend |",
+    "fct_viewings": "viewing_sk user_fk content_fk series_fk date_fk device_fk view_duration_minutes completion_rate "
+                    "is_completed_view | start_timestamp end_timestamp",
+}
+#: Columns whose values may not repeat. A series with two genres repeats its key, and so its sessions.
+UNIQUE = {
+    "base_contents": "content_id |", "base_users": "user_id |", "base_viewing_logs": "session_id |",
+    "base_social_mentions": "mention_id |", "dim_users": "user_sk user_id |", "dim_content": "content_sk content_id |",
+    "dim_series": "| series_sk", "dim_devices": "device_sk |", "dim_date": "date_sk full_date |", "fct_viewings": "| viewing_sk",
+}
+STAGED_KEYS = {"stg_contents": "content_id", "stg_users": "user_id", "stg_viewing_logs": "session_id",
+               "stg_social_mentions": "mention_id"}
+
+
+def _columns(declared: dict[str, str]) -> Iterator[tuple[str, str, str]]:
+    """(model, column, severity) of a declaration."""
+    for model, names in declared.items():
+        sure, open_ = names.split("|")
+        yield from ((model, c, "error") for c in sure.split())
+        yield from ((model, c, "warning") for c in open_.split())
+
+
 def warehouse_rules() -> list[Rule]:
     """The rule suite run after each build.
 
-    Rules the raw data is known to break by design are warnings: ages outside 13..70, countries
-    beyond the four main ones, completion above 1, and repeated series / fact keys caused by a
-    series carrying two genres. So are all rules on staged feeds, which hold every snapshot as it
-    came, and on descriptive columns that cleaning leaves as they are.
+    A rule that faulty feeds can break is a warning; one that only a fault of the build can break is an
+    error. Staged feeds hold every snapshot as it came, so their ids are unique within a snapshot day.
     """
-    rules: list[Rule] = []
-
-    def nn(model: str, *cols: str) -> None:
-        rules.extend(Rule(model, c, "not_null") for c in cols)
-
-    def uq(model: str, col: str, severity: str = "error") -> None:
-        rules.append(Rule(model, col, "unique", severity))
-
-    def expected(model: str, *cols: str) -> None:
-        rules.extend(Rule(model, c, "not_null", "warn") for c in cols)
-
+    rules = [Rule(m, c, "not_null", severity) for m, c, severity in _columns(NOT_NULL)]
+    rules += [Rule(m, c, "unique", severity) for m, c, severity in _columns(UNIQUE)]
+    rules += [Rule(m, c, "unique", "warning", within=("ingestion_date",)) for m, c in STAGED_KEYS.items()]
+    cleaned = ("genre", "subscription_type", "platform")
+    for model, column, values in VALUE_RULES:
+        models = [model.replace("base_", "stg_"), *([model] if column in cleaned else [])]
+        rules += [Rule(m, column, "accepted_values", "warning", values=values) for m in models]
+    rules += [
+        Rule("dim_series", "genre", "accepted_values", "warning", values=GENRES),
+        Rule("stg_users", "age", "accepted_range", "warning", lo=13, hi=70),
+        Rule("base_users", "age", "accepted_range", "warning", lo=13, hi=70),
+        Rule("viewing_enriched", "completion_rate", "accepted_range", "warning", lo=0, hi=1),
+        Rule("fct_viewings", "completion_rate", "accepted_range", "warning", lo=0, hi=1),
+        Rule("dim_date", "quarter", "accepted_range", lo=1, hi=4),
+        Rule("dim_date", "month", "accepted_range", lo=1, hi=12),
+    ]
     for layer in ("stg", "base"):
-        expected(f"{layer}_contents", "title", "series_name", "season_number", "episode_number", "genre",
-                 "target_age_group", "production_type", "release_date", "duration_minutes", "production_cost_euros")
-        expected(f"{layer}_users", "country", "subscription_type")
-        expected(f"{layer}_viewing_logs", "user_id", "content_id", "start_timestamp", "end_timestamp", "device_type", "os")
-        expected(f"{layer}_social_mentions", "content_id", "platform", "author_id", "likes_count", "shares_count",
-                 "publication_timestamp")
-        for col, parent in (("user_id", "users"), ("content_id", "contents")):
-            rules.append(Rule(f"{layer}_viewing_logs", col, "relationships", "warn",
-                              parent=f"{layer}_{parent}", parent_field=col))
-    for model, key, *cols in (
-        ("stg_contents", "content_id"),
-        ("stg_users", "user_id", "registration_date", "age"),
-        ("stg_viewing_logs", "session_id", "watch_duration_seconds"),
-        ("stg_social_mentions", "mention_id", "mention_text", "content_title_mentioned"),
-    ):
-        expected(model, key, *cols)
-        uq(model, key, "warn")
-    rules.append(Rule("stg_users", "age", "accepted_range", "warn", lo=13, hi=70))
-    expected("viewing_enriched", "total_duration_minutes", "start_timestamp", "end_timestamp", "viewing_date",
-             "device_type", "os")
-    expected("dim_users", "country", "age")
-    expected("dim_content", "title", "season_number", "episode_number", "release_date", "release_year",
-             "duration_minutes", "production_cost_euros")
-    expected("dim_series", "series_name", "genre", "target_age_group", "first_release_year", "total_seasons",
-             "total_episodes")
-    rules.append(Rule("dim_series", "genre", "accepted_values", "warn", values=GENRES))
-    expected("fct_viewings", "start_timestamp", "end_timestamp")
-
-    nn("base_contents", "content_id")
-    uq("base_contents", "content_id")
-    nn("base_users", "user_id", "registration_date", "age")
-    uq("base_users", "user_id")
-    nn("base_viewing_logs", "session_id", "watch_duration_seconds")
-    uq("base_viewing_logs", "session_id")
-    nn("base_social_mentions", "mention_id", "mention_text", "content_title_mentioned")
-    uq("base_social_mentions", "mention_id")
-    for m, c, vals in VALUE_RULES:
-        for model in (m, m.replace("base_", "stg_")):
-            rules.append(Rule(model, c, "accepted_values", "warn", values=vals))
-    rules.append(Rule("base_users", "age", "accepted_range", "warn", lo=13, hi=70))
-    nn("viewing_enriched", "session_id", "user_id", "content_id", "series_sk", "watch_duration_seconds",
-       "view_duration_minutes", "completion_rate", "is_completed_view")
-    rules.append(Rule("viewing_enriched", "completion_rate", "accepted_range", "warn", lo=0, hi=1))
-    nn("dim_users", "user_sk", "user_id", "days_since_registration")
-    uq("dim_users", "user_sk")
-    uq("dim_users", "user_id")
-    nn("dim_content", "content_sk", "content_id", "total_viewing_hours", "total_mentions")
-    uq("dim_content", "content_sk")
-    uq("dim_content", "content_id")
-    nn("dim_series", "series_sk", "binge_watchers_count", "total_viewers")
-    uq("dim_series", "series_sk", "warn")
-    nn("dim_devices", "device_sk", "device_type", "os")
-    uq("dim_devices", "device_sk")
-    nn("dim_date", "date_sk", "full_date", "year", "quarter", "month", "week_number", "day_of_week", "is_weekend")
-    uq("dim_date", "date_sk")
-    uq("dim_date", "full_date")
-    rules.append(Rule("dim_date", "quarter", "accepted_range", lo=1, hi=4))
-    rules.append(Rule("dim_date", "month", "accepted_range", lo=1, hi=12))
-    nn("fct_viewings", "viewing_sk", "user_fk", "content_fk", "series_fk", "date_fk", "device_fk",
-       "view_duration_minutes", "completion_rate", "is_completed_view")
-    uq("fct_viewings", "viewing_sk", "warn")
-    rules.append(Rule("fct_viewings", "completion_rate", "accepted_range", "warn", lo=0, hi=1))
-    for col, parent, field in (
-        ("user_fk", "dim_users", "user_sk"),
-        ("content_fk", "dim_content", "content_sk"),
-        ("series_fk", "dim_series", "series_sk"),
-        ("date_fk", "dim_date", "date_sk"),
-        ("device_fk", "dim_devices", "device_sk"),
-    ):
-        rules.append(Rule("fct_viewings", col, "relationships", parent=parent, parent_field=field))
+        for column, parent in (("user_id", "users"), ("content_id", "contents")):
+            rules.append(Rule(f"{layer}_viewing_logs", column, "relationships", "warning", parent=f"{layer}_{parent}",
+                              parent_field=column))
+    for name, parent in (("user", "dim_users"), ("content", "dim_content"), ("series", "dim_series"), ("date", "dim_date"),
+                         ("device", "dim_devices")):
+        rules.append(Rule("fct_viewings", f"{name}_fk", "relationships", parent=parent, parent_field=f"{name}_sk"))
     return rules
 
 

@@ -7,6 +7,7 @@ pandas UDF; callers project only the columns it needs before applying it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -73,14 +74,34 @@ def normalize_title(col: Column | str) -> Column:
     return utrim(collapsed)
 
 
+@pandas_udf(StringType())
+def _without_nested_tags(s: pd.Series) -> pd.Series:
+    """Texts without anything between an angle bracket and the one that closes it."""
+    return s.map(_outside_brackets, na_action="ignore")
+
+
+def _outside_brackets(text: str) -> str:
+    kept: list[str] = []
+    opened: list[int] = []
+    for part in re.split("([<>])", text):
+        if part == ">" and opened:
+            del kept[opened.pop() :]
+            continue
+        if part == "<":
+            opened.append(len(kept))
+        kept.append(part)
+    return "".join(kept)
+
+
 def strip_tags(col: Column | str) -> Column:
     """Remove every markup tag, then trim Unicode white space.
 
-    Removing a tag can join the halves of another, so this repeats once for every ``<``.
+    Removing a tag can join the halves of another. The few texts in which that happens are gone through
+    once more, matching brackets, so the work grows with the length of a text and not with its tags.
     """
-    text = _col(col)
-    passes = F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit("<"), F.lit(""))))
-    return utrim(F.aggregate(F.sequence(F.lit(1), passes), text, lambda s, _: F.regexp_replace(s, TAG_PATTERN, "")))
+    once = F.regexp_replace(_col(col), TAG_PATTERN, "")
+    nested = _without_nested_tags(F.when(once.rlike(TAG_PATTERN), once))
+    return utrim(F.coalesce(nested, once))
 
 
 def has_tag(col: Column | str) -> Column:

@@ -25,6 +25,13 @@ def test_nested_tags_vanish_in_one_call(spark):
     assert [r[0] for r in df.select(strip_tags("t")).collect()] == ["a  z", None, "x"]
 
 
+def test_many_nested_tags_take_time_in_proportion(spark):
+    n = 200_000
+    texts = {"<" * n + "b" + ">" * n + "c": "c", "a" + "<b" * n: "a" + "<b" * n, "x" + "<<b>>" * n + "> y <": "x> y <"}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(strip_tags("t")).collect()] == list(texts.values())
+
+
 def test_mention_hour_ignores_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")

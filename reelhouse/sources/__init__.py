@@ -1,5 +1,6 @@
-"""Feed schemas, readers, landing writers and the landing manifest."""
+"""Readers, the landing zone and the catalogue names of the raw feeds."""
 
-from reelhouse.sources.tables import Feeds, read_feed, read_feeds, read_title_list, register_sources
+from reelhouse.sources.environments import register_sources, source_report
+from reelhouse.sources.tables import read_feed, read_title_list
 
-__all__ = ["Feeds", "read_feed", "read_feeds", "read_title_list", "register_sources"]
+__all__ = ["read_feed", "read_title_list", "register_sources", "source_report"]

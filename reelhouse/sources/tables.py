@@ -7,8 +7,6 @@ Reads pass the declared schema, so Catalyst can prune columns and push filters i
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources import schemas
@@ -23,34 +21,3 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_title_list(spark: SparkSession, root: str) -> DataFrame:
     """The static list of known titles."""
     return spark.read.schema(schemas.TITLE_LIST).parquet(f"{root.rstrip('/')}/title_list.parquet")
-
-
-@dataclass(frozen=True)
-class Feeds:
-    """The four raw snapshot feeds of one environment."""
-
-    contents: DataFrame
-    users: DataFrame
-    viewing_logs: DataFrame
-    social_media_mentions: DataFrame
-
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "contents": self.contents,
-            "users": self.users,
-            "viewing_logs": self.viewing_logs,
-            "social_media_mentions": self.social_media_mentions,
-        }
-
-
-def read_feeds(spark: SparkSession, root: str) -> Feeds:
-    """All four snapshot feeds under ``root``."""
-    return Feeds(*(read_feed(spark, root, n) for n in schemas.FEEDS))
-
-
-def register_sources(feeds: Feeds, prefix: str = "") -> dict[str, DataFrame]:
-    """Expose the raw feeds as temp views named ``<prefix><feed>``, without copying data."""
-    out = feeds.as_dict()
-    for name, df in out.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
-    return out

@@ -7,8 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.sources import landing, schemas
-from reelhouse.sources.tables import Feeds
+from reelhouse.sources import landing, register_sources, schemas, source_report
 
 D1, D2 = dt.date(2026, 11, 30), dt.date(2026, 12, 1)
 
@@ -82,3 +81,23 @@ def test_ingest_and_manifest(spark, scratch):
     manifest = {r["source"]: r for r in landing.landing_manifest(spark, scratch, D1).collect()}
     assert set(manifest) == set(schemas.FEEDS)
     assert all(r["missing"] and r["total_bytes"] == 0 for r in manifest.values())
+
+
+def test_sources_by_environment_see_only_their_own_days(spark, scratch):
+    users = spark.createDataFrame(
+        [("u1", D1, "FR", 9, "a, \"b\"\nc", D1), ("u1", D1, None, 9, "", D1), ("u2", D1, "BE", 30, "x", D2)],
+        schemas.with_snapshot(schemas.USERS))
+    dev, prod = f"{scratch}/dev", f"{scratch}/it's prod"
+    landing.land_snapshots(users.where(F.col("ingestion_date") == D1), dev, "users")
+    landing.land_snapshots(users, prod, "users")
+    roots = {"dev": dev, "prod": prod, "test": dev}
+    for _ in range(2):
+        report = {tuple(r[:2]): tuple(r[2:]) for r in source_report(spark, roots).collect()}
+        assert len(report) == 8
+        assert report["dev", "raw_users"] == (1, D1, 2) and report["prod", "raw_users"] == (2, D2, 3)
+        assert report["dev", "raw_contents"] == report["prod", "raw_viewing_logs"] == (0, None, 0)
+    assert sorted(map(str, spark.table("prod.raw_users").collect())) == sorted(map(str, users.collect()))
+    landing.land_snapshots(users.where(F.col("ingestion_date") == D2), dev, "users")
+    assert spark.table("prod.raw_users").count() == 3
+    register_sources(spark, "dev", dev)
+    assert spark.table("dev.raw_users").count() == 3

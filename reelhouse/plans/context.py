@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import latest_day, snapshot_at
 from reelhouse.operators.joins import measured_bytes
@@ -29,18 +30,22 @@ class Models:
         root: str,
         as_of: dt.date = star.AS_OF,
         loaded_at: Column | None = None,
+        until: dt.date | None = None,
     ):
+        """``until`` leaves out the snapshots after that day."""
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.loaded_at = loaded_at
+        self.until = until
         self._raw: dict[str, DataFrame] = {}
         self._days: dict[str, dt.date | None] = {}
         self._bytes: dict[str, int] = {}
 
     def raw(self, feed: str) -> DataFrame:
         if feed not in self._raw:
-            self._raw[feed] = read_feed(self.spark, self.root, feed)
+            raw = read_feed(self.spark, self.root, feed)
+            self._raw[feed] = raw if self.until is None else raw.where(F.col("ingestion_date") <= F.lit(self.until))
         return self._raw[feed]
 
     def title_list(self) -> DataFrame:

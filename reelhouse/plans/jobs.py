@@ -21,6 +21,7 @@ from reelhouse.plans import checks as C
 from reelhouse.plans import graph as G
 from reelhouse.plans import history as H
 from reelhouse.plans import kpis as K
+from reelhouse.plans import refresh as RF
 from reelhouse.plans import reports as R
 from reelhouse.plans import star
 from reelhouse.plans import warehouse as W
@@ -229,6 +230,22 @@ def series_binge_ranking(spark: SparkSession, root: str) -> DataFrame:
     return K.series_binge_ranking(Models(spark, root).dim_series)
 
 
+def completion_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Mean completion from the whole catalogue down to single episodes."""
+    return K.completion_drilldown(Models(spark, root).enriched)
+
+
+def series_viewer_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """How many viewers of each episode go on to the next one."""
+    m = Models(spark, root)
+    return K.series_viewer_dropoff(m.enriched, m.contents)
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions playing at once on each day."""
+    return K.peak_concurrent_sessions(Models(spark, root).logs)
+
+
 # -- data quality and reports ------------------------------------------------------------------
 
 def _latest_all(m: Models) -> dict[str, DataFrame]:
@@ -408,6 +425,23 @@ def build_warehouse(
     return W.build_warehouse(spark, Models(spark, root, as_of=as_of), target, as_of).report
 
 
+def refresh_warehouse(
+    spark: SparkSession, root: str, out_root: str, as_of: dt.date = AS_OF, until: dt.date | None = None
+) -> DataFrame:
+    """Bring the warehouse published under ``out_root`` to the state of the snapshots up to ``until``
+    (default: all), and report the rows added and removed per table."""
+    return RF.refresh_warehouse(spark, Models(spark, root, as_of=as_of, until=until), out_root, as_of)
+
+
+def incremental_warehouse_refresh(
+    spark: SparkSession, root: str, out_root: str | None = None, before: dt.date = dt.date(2026, 11, 30)
+) -> DataFrame:
+    """What the snapshots after ``before`` change in a warehouse published from those up to it."""
+    target = out_root or fresh_dir(spark, "refreshed")
+    refresh_warehouse(spark, root, target, until=before)
+    return refresh_warehouse(spark, root, target)
+
+
 # -- approximate KPIs ------------------------------------------------------------------------
 
 def approx_daily_unique_viewers(spark: SparkSession, root: str) -> DataFrame:

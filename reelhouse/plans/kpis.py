@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.bands import age_band, tenure_band
 from reelhouse.functions.calendar import day_name, monday_week_start, month_start, sunday_week
 from reelhouse.functions.text import letter_words, lexicon_score, nfc
+from reelhouse.operators.intervals import open_intervals
 from reelhouse.operators.joins import attach_stats
 from reelhouse.operators.runs import back_to_back_runs
 from reelhouse.plans.star import AS_OF
@@ -475,3 +476,74 @@ def top_terms_per_programme(M: DataFrame, k: int = 10, stop_words: Sequence[str]
     return ranked.where(F.col("rank_position") <= k).select(
         "content_id", "rank_position", "word", "occurrences"
     )
+
+
+def completion_drilldown(S: DataFrame) -> DataFrame:
+    """Sessions, mean completion and completed share at every level of the catalogue.
+
+    ``level`` is 'all', 'genre', 'series' or 'content'; the columns below a row's level are NULL. It
+    comes from the grouping itself, so the group of a NULL genre or series is not taken for a total.
+    Sums per episode are formed first; only they are repeated for the higher levels.
+    """
+    episodes = S.groupBy("genre", "series_name", "content_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("completion_rate").alias("rates"),
+        F.count_if("is_completed_view").alias("completed"),
+    )
+    levels = F.array(*[F.lit(name) for name in ("all", "genre", "series", "content")])
+    # The grouping id has a bit for each column that a row sums over: 7, 3, 1 and 0 from the top down.
+    depth = 4 - F.length(F.bin(F.grouping_id() * 2 + 1)).cast("int")
+    return (
+        episodes.rollup("genre", "series_name", "content_id")
+        .agg(F.element_at(levels, depth + 1).alias("level"), F.sum("n").alias("sessions"),
+             (F.sum("rates") / F.sum("n")).alias("avg_completion_rate"), (F.sum("completed") / F.sum("n")).alias("completed_share"))
+        .select("level", "genre", "series_name", "content_id", "sessions", "avg_completion_rate", "completed_share")
+    )
+
+
+def series_viewer_dropoff(S: DataFrame, contents: DataFrame) -> DataFrame:
+    """For every episode of a series, its viewers and how many of them went on to the next episode.
+
+    A viewer went on if any session of the next episode starts after their first one of this episode,
+    that is, if their last start of the next is later than their first start of this. Both are single
+    times per viewer and episode; each such row is counted for its own episode and handed to the one
+    before it, so one grouping brings them together and sessions are never joined to each other.
+    """
+    order = Window.partitionBy("series_name").orderBy("season_number", "episode_number", "content_id")
+    episodes = contents.dropna(subset=["series_name", "season_number", "episode_number"]).select(
+        "content_id", "series_name", "season_number", "episode_number",
+        F.lead("content_id").over(order).alias("next_content_id"), F.lag("content_id").over(order).alias("previous_id"),
+    )
+    seen = S.where(F.col("start_timestamp").isNotNull()).groupBy("user_id", "content_id").agg(
+        F.min("start_timestamp").alias("first"), F.max("start_timestamp").alias("last"))
+    own = F.struct("content_id", "first", F.lit(None).cast("timestamp_ntz").alias("next_last"))
+    handed = F.struct(F.col("previous_id").alias("content_id"), F.lit(None).cast("timestamp_ntz").alias("first"),
+                      F.col("last").alias("next_last"))
+    viewers = (
+        seen.join(episodes.select("content_id", "previous_id"), "content_id")
+        .select("user_id", F.explode(F.array(own, handed)).alias("seen")).select("user_id", "seen.*")
+        .where(F.col("content_id").isNotNull())
+        .groupBy("user_id", "content_id").agg(F.min("first").alias("first"), F.max("next_last").alias("next_last"))
+        .groupBy("content_id").agg(F.count("first").alias("viewers"),
+                                   F.count_if(F.col("next_last") > F.col("first")).alias("continued_viewers"))
+    )
+    counted = attach_stats(episodes, viewers, "content_id", zero_fill=["viewers", "continued_viewers"])
+    continued = F.when(F.col("next_content_id").isNotNull(), F.col("continued_viewers"))
+    return counted.select(
+        "content_id", "series_name", "season_number", "episode_number", "next_content_id", "viewers",
+        continued.alias("continued_viewers"), F.when(F.col("viewers") > 0, continued / F.col("viewers")).alias("continuation_rate"),
+    )
+
+
+def peak_concurrent_sessions(logs: DataFrame) -> DataFrame:
+    """Per day on which sessions start: their number, the most playing at once, and when first reached.
+
+    A session plays from its start for the seconds watched; its end time is not used.
+    """
+    played = logs.select("start_timestamp", (
+        F.col("start_timestamp") + F.make_dt_interval(secs=F.col("watch_duration_seconds"))).alias("stop"))
+    peak = F.struct(-F.col("open"), "moment")
+    return (
+        open_intervals(played, "start_timestamp", "stop")
+        .groupBy(F.to_date("moment").alias("viewing_date"))
+        .agg(F.sum("started").alias("sessions_started"), F.max("open").alias("peak_sessions"), F.min_by("moment", peak).alias("peak_at"))
+    )

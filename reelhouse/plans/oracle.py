@@ -43,6 +43,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "episode_identifiers": ("base_contents",),
     "episodes_by_series": ("base_contents",),
     "strip_mention_html": ("base_social_mentions",),
+    "series_viewer_dropoff": ("base_contents", "viewing_enriched"),
+    "peak_concurrent_sessions": ("base_viewing_logs",),
     "match_mentions_by_title": ("base_contents", "base_social_mentions"),
 }
 SESSION_KPIS = (
@@ -52,7 +54,7 @@ SESSION_KPIS = (
     "daily_active_users", "device_share", "peak_hours", "return_rate", "weekly_cohort_retention",
     "genre_age_affinity", "monthly_content_summary", "audience_overview", "audience_by_country",
     "audience_by_age_band", "audience_by_tenure", "filtered_dashboard_kpis", "consecutive_binge_watchers",
-    "series_audience_components",
+    "series_audience_components", "completion_drilldown",
 )
 for _name in SESSION_KPIS:
     DEPENDS[_name] = ("viewing_enriched",)

@@ -1,22 +1,17 @@
--- Episode dimension: hours, cost per viewing hour and mention sentiment.
-WITH hours AS (
-    SELECT content_id, SUM(view_duration_minutes) / 60.0 AS h FROM viewing_enriched GROUP BY content_id
-), senti AS (
-    SELECT content_id, COUNT(*) AS n, AVG(sentiment_score) AS a,
-           count_if(sentiment_score > 0) AS p, count_if(sentiment_score < 0) AS ng,
-           count_if(sentiment_score = 0) AS z
-    FROM mention_scores WHERE content_id IS NOT NULL GROUP BY content_id
+-- Episode dimension. Sessions and mentions are laid under each other, so one grouping sums both.
+WITH event AS (
+    SELECT content_id, view_duration_minutes AS minutes, NULL AS score FROM viewing_enriched
+    UNION ALL BY NAME
+    SELECT content_id, sentiment_score AS score FROM mention_scores
+), figures AS (
+    SELECT content_id, SUM(minutes) / 60 AS hours, COUNT(score) AS said, AVG(score) AS mood,
+           histogram(score) AS tally
+    FROM event GROUP BY content_id
 )
-SELECT md5(c.content_id) AS content_sk, c.content_id, c.title, c.season_number, c.episode_number,
-       c.release_date, c.production_type, CAST(year(c.release_date) AS BIGINT) AS release_year,
-       c.duration_minutes, c.production_cost_euros,
-       CAST(coalesce(h.h, 0) AS DOUBLE) AS total_viewing_hours,
-       CASE WHEN coalesce(h.h, 0) > 0 THEN c.production_cost_euros / h.h END AS cost_per_viewing_hour,
-       CAST(coalesce(s.n, 0) AS BIGINT) AS total_mentions, s.a AS avg_sentiment_score,
-       CAST(coalesce(s.p, 0) AS BIGINT) AS positive_mentions, CAST(coalesce(s.ng, 0) AS BIGINT) AS negative_mentions,
-       CAST(coalesce(s.z, 0) AS BIGINT) AS neutral_mentions,
-       CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(s.p AS DOUBLE) / s.n END AS positive_rate,
-       CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(s.ng AS DOUBLE) / s.n END AS negative_rate
-FROM base_contents c
-LEFT JOIN hours h ON c.content_id = h.content_id
-LEFT JOIN senti s ON c.content_id = s.content_id
+SELECT md5(content_id) AS content_sk, base_contents.* EXCLUDE (series_name, genre, target_age_group, ingestion_date),
+       year(release_date) AS release_year, ifnull(hours, 0) AS total_viewing_hours,
+       production_cost_euros / nullif(hours, 0) AS cost_per_viewing_hour,
+       ifnull(said, 0) AS total_mentions, mood AS avg_sentiment_score,
+       ifnull(tally[1.0], 0) AS positive_mentions, ifnull(tally[-1.0], 0) AS negative_mentions, ifnull(tally[0.0], 0) AS neutral_mentions,
+       positive_mentions / nullif(said, 0) AS positive_rate, negative_mentions / nullif(said, 0) AS negative_rate
+FROM base_contents LEFT JOIN figures USING (content_id)

@@ -1,9 +1,4 @@
--- Lexicon score of every cleaned mention.
-SELECT *,
-       CASE WHEN lower(mention_text) LIKE '%ador%' OR lower(mention_text) LIKE '%super%'
-                 OR lower(mention_text) LIKE '%incroyable%' OR lower(mention_text) LIKE '%magnifique%'
-                 OR lower(mention_text) LIKE '%excellent%' OR lower(mention_text) LIKE '%bravo%' THEN 1.0
-            WHEN lower(mention_text) LIKE '%déçu%' OR lower(mention_text) LIKE '%nul%'
-                 OR lower(mention_text) LIKE '%mauvais%' OR lower(mention_text) LIKE '%décevant%' THEN -1.0
-            ELSE 0.0 END::DOUBLE AS sentiment_score
+-- Cleaned mentions with 1 for praise, else -1 for complaint, else 0, by the word stems they hold.
+SELECT *, CASE WHEN regexp_matches(lower(mention_text), 'ador|super|incroyable|magnifique|excellent|bravo') THEN 1.0::DOUBLE
+               WHEN regexp_matches(lower(mention_text), 'déçu|nul|mauvais|décevant') THEN -1.0 ELSE 0.0 END AS sentiment_score
 FROM base_social_mentions

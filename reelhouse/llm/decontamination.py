@@ -231,9 +231,10 @@ def without_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                s.kept, concat(s.kept, substring(bytes, cast(s.at + 1 as int), cast(h.start - s.at as int)))) as kept,
             h.stop as at, h.stop as last),
         s -> cast(concat(s.kept, substring(bytes, cast(s.at + 1 as int))) as string))"""
-    found = find_phrases(docs, benchmark).withColumn("bytes", F.col("text").cast("binary"))
-    text = F.when(F.size("hits") == 0, F.col("text")).otherwise(F.expr(merged))
-    return found.withColumn("text", text).select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("__whole"))
+    found = find_phrases(packed, benchmark).withColumn("bytes", F.col("text").cast("binary"))
+    text = F.when(F.size("hits") == 0, F.col("text")).otherwise(F.expr(merged)).alias("text")
+    return found.select(*(text if c == "text" else F.col("__whole").getField(c).alias(c) for c in docs.columns))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -331,15 +331,17 @@ def _with_set_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    All columns stay. Rows without words are no duplicates of others; of those that repeat a
-    doc_id one row stays.
+    All columns stay. Rows without words are no duplicates of others and all stay. Of rows that repeat
+    the smallest doc_id one stays.
     """
     decided = save(near_duplicates(docs).where("set_key is not null")
                    .select("set_key", "component_id", "group_key").distinct(), "decided")
-    keyed = docs.mapInArrow(_with_set_key, docs.withColumn("__set", F.lit(b"")).schema)
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("__whole"))
+    keyed = packed.mapInArrow(_with_set_key, packed.withColumn("__set", F.lit(b"")).schema).drop("text")
     return (keyed.join(decided, F.expr("__set = set_key"), "left")
             .where("set_key is null or doc_id <=> component_id")
-            .dropDuplicates(["group_key", "doc_id"]).select(*docs.columns))
+            .withColumn("wordless", F.when(F.col("set_key").isNull(), F.monotonically_increasing_id()))
+            .dropDuplicates(["group_key", "doc_id", "wordless"]).select("__whole.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

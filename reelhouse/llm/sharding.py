@@ -136,8 +136,8 @@ def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with the ``shard`` of every row, by the same law; an existing shard is replaced."""
     kept = [c for c in docs.columns if c.lower() != "shard"]
     where = group_shards(docs.select(text_key().alias("text_key"), document_bytes().alias("size")), shards)
-    return (docs.select(*kept, text_key().alias("__key")).join(where, F.expr("__key = text_key"))
-            .select(*kept, "shard"))
+    return (docs.select(*kept, text_key().alias("__key")).join(where.toDF("__text", "__shard"), F.expr("__key = __text"))
+            .select(*kept, F.col("__shard").alias("shard")))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,8 @@ from reelhouse.sources.files import fresh_dir
 SMALLEST_SHARED = 0
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 32 << 20
+#: More ranges than this share tasks.
+MOST_TASKS = 1 << 16
 _MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 18
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,7 +39,7 @@ def _file(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _record(kind: str, page: str, number: int, url: str | None, digest: str, payload: bytes,
-            original: tuple[str, int] | None) -> bytes:
+            original: tuple[str, str] | None) -> bytes:
     """One WARC record; a revisit keeps the HTTP header and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if kind == "response" else b"")
@@ -98,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, smallest_shared: int = SMALLES
                  .agg(F.max(F.struct("page_id", "number")).alias("original"), F.count("*").alias("n"))
                  .where("n > 1").select("digest", "original"), "originals")
     other = F.when(F.col("original.number") != F.col("number"),
-                   F.struct(_name("original.page_id").alias("page"), "original.number"))
+                   F.struct(_name("original.page_id").alias("page"), _name("original.number").alias("number")))
     records = keyed.join(first, "digest", "left").select(_name("page_id").alias("page"), "number", "url", "payload",
                                                          other.alias("original"))
     _, inner = _file(folder)
@@ -186,7 +188,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     """
     ranges = (archives.withColumn("start", F.explode(F.expr(f"sequence(0L, greatest(bytes - 1, 0L), {range_bytes}L)")))
               .select("path", "start", F.least("bytes", F.col("start") + range_bytes).alias("stop")))
-    return ranges.repartition("path", "start").mapInPandas(
+    # Ranges are tiny rows: without a number of partitions, adaptive execution would merge them into few tasks.
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)
+    return ranges.repartition(tasks, "path", "start").mapInPandas(
         _read, "record_type string, record_id string, refers_to_id string, url string, "
                "payload_digest string, payload_bytes long, payload binary")
 

@@ -148,11 +148,17 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_features(docs: DataFrame) -> Head:
-    """The head of the vocabulary of all ``docs``: their ``HEAD`` most frequent words and pairs."""
+    """The head of the vocabulary of all ``docs``.
+
+    It has the words that make up at least one in ``HEAD`` of all words counted, and such pairs, so
+    there are at most ``HEAD`` of each, however large the corpus is.
+    """
     counts = save(docs.select("text").mapInArrow(_frequent, "run int, feature string, n long")
                   .groupBy("run", "feature").agg(F.sum("n").alias("n")), "frequent")
-    return head_tables(*([r["feature"] for r in counts.where(F.col("run") == run)
-                          .orderBy(F.desc("n"), "feature").limit(HEAD).collect()] for run in (1, 2)))
+    total = counts.groupBy("run").agg(F.sum("n").alias("total"))
+    rows = counts.join(F.broadcast(total), "run").where(F.col("n") * HEAD >= F.col("total")).collect()
+    rows.sort(key=lambda r: (-r["n"], r["feature"]))
+    return head_tables(*([r["feature"] for r in rows if r["run"] == run] for run in (1, 2)))
 
 
 def _count(head: Head) -> Callable:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators.history import VersionedTable
 from reelhouse.operators.quality import enforce
 from reelhouse.plans import approx as A
+from reelhouse.plans import audience as AU
 from reelhouse.plans import base as B
 from reelhouse.plans import catalog as CAT
 from reelhouse.plans import checks as C
@@ -246,6 +247,36 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     return K.peak_concurrent_sessions(Models(spark, root).logs)
 
 
+def dashboard_refresh(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Every visual of the dashboard under one choice of filters (see ``audience.dashboard_refresh``)."""
+    return AU.dashboard_refresh(Models(spark, root).enriched, **filters)
+
+
+def programme_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly ranks of every episode."""
+    return AU.programme_charts(Models(spark, root).enriched)
+
+
+def viewer_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New, retained, returning and lost viewers per day, week and month."""
+    return AU.viewer_growth(Models(spark, root).enriched)
+
+
+def series_recruitment(spark: SparkSession, root: str) -> DataFrame:
+    """The viewers that each series brings to the service, and what becomes of them."""
+    return AU.series_recruitment(Models(spark, root).enriched)
+
+
+def campaign_reach_plan(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` episodes that together reach many different viewers."""
+    return AU.campaign_reach_plan(spark, Models(spark, root).enriched, k)
+
+
+def anonymised_session_export(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Sessions for analysis in which at least ``k`` viewers share each combination of traits."""
+    return AU.anonymised_session_export(Models(spark, root).enriched, k)
+
+
 # -- data quality and reports ------------------------------------------------------------------
 
 def _latest_all(m: Models) -> dict[str, DataFrame]:

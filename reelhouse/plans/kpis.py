@@ -71,14 +71,13 @@ def audience_by_tenure(S: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return audience_summary(S, [tenure_band(tenure).alias("tenure_band")])
 
 
-def filtered_dashboard_kpis(
+def dashboard_sessions(
     S: DataFrame,
-    date_range: tuple[dt.date, dt.date] | None = (dt.date(2026, 11, 1), dt.date(2026, 11, 30)),
-    device_types: Sequence[str] | None = ("smartphone", "tablette"),
-    production_type: str | None = ORIGINALS_LABEL,
+    date_range: tuple[dt.date, dt.date] | None,
+    device_types: Sequence[str] | None,
+    production_type: str | None,
 ) -> DataFrame:
-    """Headline audience figures under the dashboard's date, device and production filters;
-    a filter given as None is not applied."""
+    """Sessions that pass the dashboard's filters; a filter given as None is not applied."""
     cond = F.lit(True)
     if date_range is not None:
         cond = cond & F.col("viewing_date").between(F.lit(date_range[0]), F.lit(date_range[1]))
@@ -86,7 +85,18 @@ def filtered_dashboard_kpis(
         cond = cond & F.col("device_type").isin(list(device_types))
     if production_type is not None:
         cond = cond & (F.col("production_type") == F.lit(production_type))
-    return audience_summary(S.where(cond))
+    return S.where(cond)
+
+
+def filtered_dashboard_kpis(
+    S: DataFrame,
+    date_range: tuple[dt.date, dt.date] | None = (dt.date(2026, 11, 1), dt.date(2026, 11, 30)),
+    device_types: Sequence[str] | None = ("smartphone", "tablette"),
+    production_type: str | None = ORIGINALS_LABEL,
+) -> DataFrame:
+    """Headline audience figures under the dashboard's date, device and production filters;
+    a filter given as None is not applied."""
+    return audience_summary(dashboard_sessions(S, date_range, device_types, production_type))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank_position") -> DataFrame:

@@ -54,7 +54,8 @@ SESSION_KPIS = (
     "daily_active_users", "device_share", "peak_hours", "return_rate", "weekly_cohort_retention",
     "genre_age_affinity", "monthly_content_summary", "audience_overview", "audience_by_country",
     "audience_by_age_band", "audience_by_tenure", "filtered_dashboard_kpis", "consecutive_binge_watchers",
-    "series_audience_components", "completion_drilldown",
+    "series_audience_components", "completion_drilldown", "dashboard_refresh", "programme_charts", "viewer_growth",
+    "series_recruitment", "anonymised_session_export",
 )
 for _name in SESSION_KPIS:
     DEPENDS[_name] = ("viewing_enriched",)

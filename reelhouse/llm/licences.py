@@ -1,39 +1,27 @@
-"""Licences of files: compare their sentences with known notices, then inherit along directories.
+"""Licences of files: compare their notices with known wordings, then inherit along directories.
 
-Everything is DataFrame code. Words are weighted by how rare they are among all sentences, and a
-sentence matches the notice with the highest cosine. Only sentences that hold one of a notice's
-rare words are compared: without any of them the cosine cannot reach the threshold.
+A notice is a line, or a block of lines up to one without letters or digits, so a header is recognised
+wrapped, commented out or on one line. Of a licence file the whole text is compared as well. Only those
+that speak of a licence, permission or rights are compared, by the cosine of their words, weighted by
+how rare they are among all notices. Everything is DataFrame code.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.licence_texts import RESERVED, TEMPLATES
 from reelhouse.llm.tables import save
 
-#: Sentences by which well-known licences announce themselves.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "The MIT License (MIT)"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("LicenseRef-Proprietary", "All rights reserved"),
-]
 #: Least cosine of a match.
 SIMILAR = 0.8
-_SENTENCES = r"\n|(?<=[.;!?])[ \t\r]+"
+#: What every notice speaks of.
+_SUBJECT = "(?i)licen[cs]e|permission|redistribut|free software|rights reserved"
+#: Lines that name the holder of the rights; they differ from file to file.
+_HOLDER = r"(?im)^.*copyright[ \t]*(\(c\)|©|[0-9]{4}).*$"
 _WORDS = "[^0-9a-z]+"
 #: Names of files that speak for their directory.
 LICENCE_FILES = "(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
@@ -43,55 +31,53 @@ def _words(text: str) -> F.Column:
     return F.expr(f"array_distinct(filter(split(lower({text}), '{_WORDS}'), w -> w <> ''))")
 
 
-def _sentences(files: DataFrame) -> DataFrame:
-    parts = F.posexplode(F.split("text", _SENTENCES)).alias("place", "sentence")
-    return files.select("path", parts).where("sentence <> ''").select("path", "place", _words("sentence").alias("words"))
+def _notices(files: DataFrame) -> DataFrame:
+    """Distinct words of each notice: (path, place, words, edge); edge marks a text's first and last line."""
+    text = F.regexp_replace(F.regexp_replace("text", _HOLDER, ""), r"^\s+|\s+$", "")
+    lines, blocks = F.split("text", "\n"), F.split("text", r"\n[^0-9A-Za-z\n]*\n")
+    named = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILES)
+    places = F.concat(
+        F.transform(lines, lambda line, i: F.struct(line.alias("notice"), ((i == 0) | (i == F.size(lines) - 1)).alias("edge"))),
+        F.transform(F.concat(blocks, F.when(named, F.array("text")).otherwise(F.array().cast("array<string>"))),
+                    lambda block: F.struct(block.alias("notice"), F.lit(False).alias("edge"))))
+    return (files.where(F.col("text").rlike(_SUBJECT)).select("path", text.alias("text"))
+            .select("path", F.explode(F.filter(places, lambda n: n["notice"].rlike(_SUBJECT))).alias("n"))
+            .select("path", F.monotonically_increasing_id().alias("place"), _words("n.notice").alias("words"), "n.edge"))
 
 
-def _notice_weights(sentences: DataFrame, notices: DataFrame) -> tuple[DataFrame, float, list[str]]:
-    """Unit-length word weights of each notice, the weight of an unseen word, and the rare words.
+def own_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """The licence that every path with a known notice declares: (path, licence, similarity).
 
-    The driver sees only the words of the notices.
+    Of several matches the one that agrees in most words, and differs in fewest, counts; then the earlier
+    template.
+    The driver sees only the words of the templates.
     """
-    known = notices.select(F.explode("words").alias("word")).distinct()
-    counts = (sentences.select(F.explode("words").alias("word")).join(F.broadcast(known), "word")
-              .groupBy("word").agg(F.count("*").alias("n")))
-    total = math.log(sentences.count() + 2)
-    seen = {r["word"]: r["n"] for r in counts.collect()}
-    rows, rare = [], set()
-    for r in notices.collect():
-        weight = {w: total - math.log(seen.get(w, 0) + 1) for w in r["words"]}
-        length = math.sqrt(sum(x * x for x in weight.values())) or 1.0
-        rows += [(r["notice"], r["licence"], w, x, x / length) for w, x in weight.items()]
-        left = 1.0
-        for w, x in sorted(weight.items(), key=lambda item: (-item[1], item[0])):
-            if left < SIMILAR**2 * (1 - 1e-9):
-                break
-            rare.add(w)
-            left -= (x / length) ** 2
-    schema = "notice int, licence string, word string, weight double, share double"
-    return sentences.sparkSession.createDataFrame(rows, schema), total, sorted(rare)
-
-
-def own_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """The best-matching notice of every path that has one: (path, licence, similarity)."""
     spark = files.sparkSession
-    known = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, licence string, text string")
-             .select("notice", "licence", _words("text").alias("words")))
-    sentences = _sentences(files)
-    weights, unseen, rare = _notice_weights(sentences, known)
-    likely = save(sentences.where(F.arrays_overlap("words", F.array(*map(F.lit, rare)))), "sentences")
-    words = likely.select("path", "place", F.explode("words").alias("word"))
-    rarity = weights.select("word", "weight").distinct()
-    length = (words.join(F.broadcast(rarity), "word", "left").groupBy("path", "place")
-              .agg(F.sqrt(F.sum(F.pow(F.coalesce("weight", F.lit(unseen)), F.lit(2)))).alias("length")))
-    shared = (words.join(F.broadcast(weights), "word").groupBy("path", "place", "notice", "licence")
-              .agg(F.sum(F.col("weight") * F.col("share")).alias("product")))
-    matched = (shared.join(length, ["path", "place"])
-               .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
-               .where(F.col("similarity") >= SIMILAR))
-    best = F.max(F.struct("similarity", (-F.col("notice")).alias("order"), "licence")).alias("best")
-    return matched.groupBy("path").agg(best).select("path", "best.licence", "best.similarity")
+    notices = save(_notices(files), "notices")
+    known = (spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
+             .select("template", "licence", _words("text").alias("words"), (F.col("text") == RESERVED[1]).alias("at_edge")).collect())
+    vocabulary = sorted({w for t in known for w in t["words"]})
+    words = notices.select("path", "place", "edge", F.explode("words").alias("word"))
+    seen = {r["word"]: r["n"] for r in words.where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.count("*").alias("n")).collect()}
+    total = notices.count() + 1
+    weight = {w: 1 + math.log(total / (seen.get(w, 0) + 1)) for w in vocabulary}
+    rows = []
+    for t in known:
+        norm = math.sqrt(sum(weight[w] ** 2 for w in t["words"]))
+        rows += [(t["template"], t["licence"], t["at_edge"], norm, w, weight[w] / norm) for w in t["words"]]
+    shares = spark.createDataFrame(rows, "template int, licence string, at_edge boolean, norm double, word string, share double")
+    rarity = spark.createDataFrame(list(weight.items()), "word string, weight double")
+    # A word that no template has weighs as much as the rarest that one has.
+    weighed = save(words.join(F.broadcast(rarity), "word", "left").fillna(max(weight.values()), ["weight"]), "words")
+    length = weighed.groupBy("place").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    matched = (
+        weighed.join(F.broadcast(shares), "word").where("edge or not at_edge")
+        .groupBy("path", "place", "template", "licence", "norm").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+        .join(length, "place").withColumn("similarity", F.round(F.col("product") / F.col("length"), 6)).where(F.col("similarity") >= SIMILAR))
+    # Squared weight of the words in both, less that of the words in only one of them.
+    agreement = F.round(3 * F.col("product") * F.col("norm") - F.pow("norm", F.lit(2)) - F.pow("length", F.lit(2)), 6)
+    best = F.max(F.struct(agreement, (-F.col("template")).alias("order"), "licence", "similarity"))
+    return matched.groupBy("path").agg(best.alias("best")).select("path", "best.licence", "best.similarity")
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -101,7 +87,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     or that of the nearest directory above with a licence file that has one) and licence_path (the
     file it comes from). Of several licence files in a directory the first by name counts. Rows
     that repeat a path share the best notice among them. A null path, or a null or empty text, has
-    no notice; a null path inherits nothing. Equal similarity goes to the earlier notice.
+    no notice; a null path inherits nothing.
     """
     own = save(own_licences(files.select("path", "text").where("path is not null")), "own")
     folder = F.regexp_replace("path", "/?[^/]*$", "")

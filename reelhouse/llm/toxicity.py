@@ -22,7 +22,9 @@ from reelhouse.llm.tables import table
 #: Labelled texts of each class that training uses at most, and their largest size.
 SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 30_000
-WINDOW, STRIDE = 32, 24
+#: Words in a window; windows start this many words apart in scoring, so that any 16 words in a row are
+#: whole in one of them, and in training.
+WINDOW, STRIDE, TRAINING_STRIDE = 32, 16, 24
 #: Training texts that must have a feature.
 LEAST_TEXTS = 3
 PIECE = 4
@@ -83,12 +85,12 @@ def _read(column: pa.Array, words: np.ndarray, pieces: np.ndarray) -> tuple[Bags
     return Bags(features, np.searchsorted(owner[order], np.arange(len(h) + 1))), number, w.bounds
 
 
-def _windows(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _windows(number: np.ndarray, bounds: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """All overlapping windows, padded with -1, and the text of each."""
     count = np.diff(bounds)
-    windows = np.where(count > 0, 1 + np.maximum(-(-(count - WINDOW) // STRIDE), 0), 0)
+    windows = np.where(count > 0, 1 + np.maximum(-(-(count - WINDOW) // stride), 0), 0)
     owner = np.repeat(np.arange(len(count)), windows)
-    start = bounds[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows))
+    start = bounds[owner] + stride * (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows))
     at = start[:, None] + np.arange(WINDOW)
     padded = np.append(number, -1)
     return np.where(at < bounds[owner + 1][:, None], padded[np.minimum(at, len(number))], -1), owner
@@ -126,7 +128,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Classifier:
     net = Network(sum(map(len, odds)))
     net.p["E"][:, 0] = np.concatenate(odds) * 0.3
     bags, number, bounds = _read(texts, *known)
-    windows, of = _windows(number, bounds)
+    windows, of = _windows(number, bounds, TRAINING_STRIDE)
     if not len(windows) or toxic.min() == toxic.max():
         return Classifier(*known, net, 0.0)
     strength = np.maximum(bags.sums(np.concatenate(odds)[:, None])[:, 0], 0)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelhouse.llm import decontamination, near_duplicates, sharding, web_archives
+from reelhouse.llm import decontamination, near_duplicates, sharding, toxicity, web_archives
 from reelhouse.sources.files import fresh_dir
 
 CLASHING = ("n_words", "hits", "items", "bytes", "component_id", "group_key", "set_key", "text_key", "size", "wordless")
@@ -53,3 +54,12 @@ def test_many_ranges_are_read_in_many_tasks_and_revisits_name_the_last_copy(spar
     for key, r in got.items():
         target = last[pages[name[key]][2] or ""]
         assert (r["record_type"], name.get(r["refers_to_id"])) == (("response", None) if target == name[key] else ("revisit", target))
+
+
+def test_any_sixteen_words_are_whole_in_a_window():
+    bounds = np.array([0, 100, 100, 131, 150])
+    windows, of = toxicity._windows(np.arange(150), bounds)
+    for text in (0, 2, 3):
+        inside = [set(w.tolist()) for w in windows[of == text]]
+        for start in range(bounds[text], max(bounds[text] + 1, bounds[text + 1] - 15)):
+            assert any(set(range(start, min(start + 16, bounds[text + 1]))) <= w for w in inside)

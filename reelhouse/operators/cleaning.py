@@ -105,16 +105,6 @@ def normalize_columns(
     return df.select(*cols, stamp.cast("timestamp_ntz").alias("_loaded_at"))
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim every string column, keeping order and other columns."""
-    return df.select(
-        *[
-            (utrim(F.col(f.name)) if isinstance(f.dataType, StringType) else F.col(f.name)).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 # Sort directions accepted by ``keep_first``.
 _DIRECTIONS = {
     "asc": Column.asc_nulls_first,
@@ -154,21 +144,3 @@ def keep_first(
     """
     w = Window.partitionBy(*keys).orderBy(*dedup_order(df, keys, order, exclude))
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def rank_within_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[tuple[str, str]],
-    exclude: Sequence[str] = (),
-    name: str = "dedup_rank",
-) -> DataFrame:
-    """``keep_first``'s ranking as a column, for reports that need the losing rows too."""
-    w = Window.partitionBy(*keys).orderBy(*dedup_order(df, keys, order, exclude))
-    return df.withColumn(name, F.row_number().over(w))
-
-
-def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols`` with no NULL part."""
-    return df.select(*cols).dropna(how="any").distinct()
-

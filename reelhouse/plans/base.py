@@ -7,15 +7,11 @@ row per trimmed key.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelhouse.functions.text import lexicon_score, polarity
 from reelhouse.operators.cleaning import (
     keep_first,
-    latest_snapshot,
     normalize_columns,
     require_valid,
 )
@@ -80,22 +76,6 @@ def stage(raw: DataFrame, feed: str) -> DataFrame:
     return raw.select(*STG_COLUMNS[feed])
 
 
-def stg_contents(raw: DataFrame) -> DataFrame:
-    return stage(raw, "contents")
-
-
-def stg_users(raw: DataFrame) -> DataFrame:
-    return stage(raw, "users")
-
-
-def stg_viewing_logs(raw: DataFrame) -> DataFrame:
-    return stage(raw, "viewing_logs")
-
-
-def stg_social_mentions(raw: DataFrame) -> DataFrame:
-    return stage(raw, "social_media_mentions")
-
-
 def clean_snapshot(
     stg: DataFrame, feed: str, loaded_at: Column | None = None
 ) -> DataFrame:
@@ -106,36 +86,6 @@ def clean_snapshot(
     return keep_first(norm, [r["key"]], r["order"], exclude=["_loaded_at"])
 
 
-def base_model(
-    raw: DataFrame,
-    feed: str,
-    day: dt.date | None = None,
-    loaded_at: Column | None = None,
-) -> DataFrame:
-    """Latest snapshot (or ``day``) of a feed, cleaned by its base rules."""
-    return clean_snapshot(latest_snapshot(stage(raw, feed), day=day), feed, loaded_at)
-
-
-def base_contents(raw: DataFrame, day: dt.date | None = None, loaded_at: Column | None = None) -> DataFrame:
-    """Episodes with an id, trimmed; the latest release date wins per trimmed id."""
-    return base_model(raw, "contents", day, loaded_at)
-
-
-def base_users(raw: DataFrame, day: dt.date | None = None, loaded_at: Column | None = None) -> DataFrame:
-    """Accounts with id, registration and age; trimmed, country upper-cased; earliest registration wins."""
-    return base_model(raw, "users", day, loaded_at)
-
-
-def base_viewing_logs(raw: DataFrame, day: dt.date | None = None, loaded_at: Column | None = None) -> DataFrame:
-    """Sessions with an id and positive seconds; trimmed, device and OS lower-cased; latest start wins."""
-    return base_model(raw, "viewing_logs", day, loaded_at)
-
-
-def base_social_mentions(raw: DataFrame, day: dt.date | None = None, loaded_at: Column | None = None) -> DataFrame:
-    """Mentions with id, text and mentioned title; trimmed; latest publication wins."""
-    return base_model(raw, "social_media_mentions", day, loaded_at)
-
-
 def score_mentions(mentions: DataFrame) -> DataFrame:
     """Adds ``sentiment_score`` (lexicon: 1.0, -1.0 or 0.0) to cleaned mentions."""
     return mentions.withColumn("sentiment_score", lexicon_score("mention_text"))

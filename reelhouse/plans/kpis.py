@@ -279,12 +279,13 @@ def originals_vs_purchased(S: DataFrame, M: DataFrame, contents: DataFrame) -> D
         F.avg("completion_rate").alias("avg_completion_rate"),
     )
     ep_type = contents.select("content_id", "production_type")
+    # Summed per episode first: a much discussed episode is one row in the join.
     senti = (
         M.where(F.col("content_id").isNotNull())
-        .select("content_id", lexicon_score("mention_text").alias("score"))
+        .groupBy("content_id").agg(F.sum(lexicon_score("mention_text")).alias("score"), F.count(F.lit(1)).alias("n"))
         .join(ep_type, "content_id")
         .groupBy("production_type")
-        .agg(F.avg("score").alias("avg_sentiment"))
+        .agg((F.sum("score") / F.sum("n")).alias("avg_sentiment"))
     )
     a = aud.withColumnRenamed("production_type", "__a_type")
     s = senti.withColumnRenamed("production_type", "__s_type")

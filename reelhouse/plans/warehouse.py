@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.history import VersionedTable
 from reelhouse.operators.quality import enforce
-from reelhouse.plans import base as B
 from reelhouse.plans import star
 from reelhouse.plans.checks import quality_report
 from reelhouse.plans.context import Models

@@ -130,16 +130,6 @@ def scan_snapshots(spark: SparkSession, root: str, source: str) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_READ_OPTIONS).json(path)
 
 
-def scan_csv_snapshots(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Landed CSV snapshots (contents, users); a byte-order mark in the header is accepted."""
-    return scan_snapshots(spark, root, source)
-
-
-def scan_jsonl_snapshots(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Landed JSON Lines snapshots (viewing_logs, social_media_mentions)."""
-    return scan_snapshots(spark, root, source)
-
-
 def read_day(spark: SparkSession, root: str, source: str, day: dt.date) -> DataFrame:
     """One landed day of one source, without the partition column."""
     schema = schemas.FEEDS[source]

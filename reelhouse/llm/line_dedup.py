@@ -2,8 +2,14 @@
 
 A passage is a run of whole lines with 50 words or more. Every line starts the shortest passage that
 begins with it and ends the shortest one that closes with it. Those depend on their own lines only,
-and together they cover any longer run, so a run is found whole whatever stands around it. All
-occurrences but the first are cut out.
+and together they cover any longer run, so a run is found whole whatever stands around it.
+
+Most passages occur once. To find the others cheaply, texts are cut into chunks at boundaries that
+the content itself defines. A rolling hash runs over the hashes of neighbouring lines, and its
+smallest value within a passage is the passage's boundary. Equal passages have equal boundaries
+wherever they stand. A chunk is a boundary with the passages that chose it. Only chunks whose
+boundary repeats go on; their passages are compared byte by byte, and all occurrences but the first
+are cut out.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +28,8 @@ from reelhouse.llm.tables import save, table
 
 #: Lines that repeat with fewer words than this in a row stay.
 PASSAGE_WORDS = 50
+#: Passages handed to Spark at a time, so that their bytes stay few in memory.
+_ROWS = 4096
 
 
 def _shortest(begin: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,46 +47,101 @@ def _shortest(begin: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> tuple[n
     return first, last
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _boundaries(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The boundary of each passage and its line: the smallest rolling hash of two lines in a row.
+
+    The boundary of a passage of one line is the hash of that line.
+    """
+    rolling = tokens.mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+    value, line = hashes[first], first.copy()
+    open_ = np.flatnonzero(last > first)
+    value[open_] = rolling[first[open_]]
+    step = 1
+    # A shortest passage has at most PASSAGE_WORDS lines that count, so this ends soon.
+    while len(open_ := open_[first[open_] + step < last[open_]]):
+        at = first[open_] + step
+        less = rolling[at] < value[open_]
+        value[open_[less]], line[open_[less]] = rolling[at[less]], at[less]
+        step += 1
+    return value, line
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in tokens.pieces(batch, "text"):
             t = tokens.texts(part.column("text"))
             words, lines = tokens.words(t).starts, tokens.words(t, b"\n")
             begin, end = np.searchsorted(words, lines.starts), np.searchsorted(words, lines.ends)
             filled = end > begin
-            starts, ends = lines.starts[filled], lines.ends[filled]
             bounds = np.concatenate([[0], np.cumsum(filled)])[lines.bounds]
             first, last = _shortest(begin[filled], end[filled], bounds)
             if not len(first):
                 continue
-            # Empty lines do not count: only filled ones and a newline after each are compared.
-            edges = np.bincount(starts, minlength=len(t.data) + 2) - np.bincount(ends + 1, minlength=len(t.data) + 2)
-            used = np.cumsum(edges)[: len(t.data)] > 0
-            place, raw = np.concatenate([[0], np.cumsum(used)]), memoryview(t.data[used])
-            start, stop = starts[first], ends[last]
-            digests = [blake2b(raw[a:b], digest_size=16).digest()
-                       for a, b in zip(place[start].tolist(), place[stop].tolist(), strict=True)]
+            value, line = _boundaries(tokens.word_hashes(t, lines, lower=False)[filled], first, last)
+            order = np.argsort(line * 2 + (first == last), kind="stable")
+            first, last, value, line = first[order], last[order], value[order], line[order]
+            head = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (value[1:] != value[:-1])))
             owner = np.searchsorted(bounds, first, "right") - 1
+            spans = pa.StructArray.from_arrays(
+                [pa.array(lines.starts[filled][first] - t.offsets[owner]), pa.array(lines.ends[filled][last] - t.offsets[owner])],
+                ["start", "stop"])
+            rows = pa.array(owner[head])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(owner)), part.column("text_hash").take(pa.array(owner)),
-                 pa.array(start - t.offsets[owner]), pa.array(stop - t.offsets[owner]), pa.array(digests, pa.binary())],
-                ["doc_id", "text_hash", "start", "stop", "digest"])
+                [part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(value[head].view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.append(head, len(first)), pa.int32()), spans)],
+                ["doc_id", "text_hash", "boundary", "spans"])
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each passage in ``spans``: its lines with words, and the newlines between them."""
+    for batch in batches:
+        for part in tokens.pieces(batch, "text"):
+            t = tokens.texts(part.column("text"))
+            words, lines = tokens.words(t).starts, tokens.words(t, b"\n")
+            filled = np.searchsorted(words, lines.ends) > np.searchsorted(words, lines.starts)
+            size = len(t.data) + 2
+            edges = np.bincount(lines.starts[filled], minlength=size) - np.bincount(lines.ends[filled] + 1, minlength=size)
+            used = np.cumsum(edges)[: len(t.data)] > 0
+            place, raw = np.concatenate([[0], np.cumsum(used)]), memoryview(t.data[used])
+            spans = part.column("spans")
+            owner, flat = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
+            start, stop = (flat.field(name).to_numpy() for name in ("start", "stop"))
+            cut = list(zip(place[start + t.offsets[owner]].tolist(), place[stop + t.offsets[owner]].tolist(), strict=True))
+            for i in range(0, len(cut), _ROWS):
+                content = [bytes(raw[a:b]) for a, b in cut[i : i + _ROWS]]
+                rows = pa.array(owner[i : i + _ROWS])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(start[i : i + _ROWS]),
+                     pa.array(stop[i : i + _ROWS]), pa.array([blake2b(c, digest_size=16).digest() for c in content], pa.binary()),
+                     pa.array(content, pa.binary())],
+                    ["doc_id", "text_hash", "start", "stop", "digest", "content"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every occurrence but the first of each shortest passage: doc_id, text_hash, start, stop (bytes).
 
     The first is the one with the smallest doc_id, then text and place; what overlaps it in its own
-    text is no repetition. Passages are told apart by 128-bit digests. The joins are merge joins at
-    every size: what repeats grows with the corpus, too large to send everywhere.
+    text is no repetition. Digests bring equal passages together, and the smallest and the largest
+    content under a digest must be the same bytes; if they ever differ, nothing under it is cut. The
+    joins are merge joins at every size: what repeats grows with the corpus, too large to send
+    everywhere.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    passages = save(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                    .mapInArrow(_passages, f"doc_id {kind}, text_hash long, start long, stop long, digest binary"),
-                    "passages")
-    first = save(passages.groupBy("digest")
-                 .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "stop")).alias("first"))
-                 .where("n > 1").select("digest", "first"), "first")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    chunks = save(texts.mapInArrow(_chunks, f"doc_id {kind}, text_hash long, boundary long, "
+                                            "spans array<struct<start: long, stop: long>>"), "chunks")
+    again = chunks.groupBy("boundary").count().where("count > 1").select("boundary")
+    candidates = (chunks.join(again.hint("merge"), "boundary", "left_semi").groupBy("doc_id", "text_hash")
+                  .agg(F.flatten(F.collect_set("spans")).alias("spans"))
+                  .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "spans"))
+    passages = save(texts.join(candidates.hint("merge"), F.expr("doc_id <=> id and text_hash = hash"))
+                    .select("doc_id", "text_hash", "text", "spans")
+                    .mapInArrow(_contents, f"doc_id {kind}, text_hash long, start long, stop long, digest binary, "
+                                           "content binary"), "passages")
+    first = (passages.groupBy("digest")
+             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "stop")).alias("first"),
+                  F.min("content").alias("least"), F.max("content").alias("most"))
+             .where("n > 1 and least = most").select("digest", "first"))
     return (passages.join(first.hint("merge"), "digest")
             .where("not (doc_id <=> first.doc_id and text_hash = first.text_hash and start < first.stop)")
             .select("doc_id", "text_hash", "start", "stop"))

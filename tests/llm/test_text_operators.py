@@ -178,6 +178,48 @@ def test_passages_of_short_lines_are_cut_whole(spark, documents):
     assert got == expected
 
 
+def _without_repeats(texts: dict[int, str]) -> dict[int, str]:
+    """What is left of ASCII texts, found by comparing every passage with every other."""
+    found = []
+    for i, text in texts.items():
+        lines = [(m.start(), m.end(), len(m[0].split())) for m in re.finditer(r"[^\n]+", text) if m[0].split()]
+        spans = set()
+        for a in range(len(lines)):
+            down = next((b for b in range(a, len(lines)) if sum(x[2] for x in lines[a : b + 1]) >= 50), None)
+            up = next((b for b in range(a, -1, -1) if sum(x[2] for x in lines[b : a + 1]) >= 50), None)
+            spans |= {(lines[a][0], lines[down][1])} if down is not None else set()
+            spans |= {(lines[up][0], lines[a][1])} if up is not None else set()
+        found += [(i, a, b, "\n".join(x for x in text[a:b].split("\n") if x.split())) for a, b in spans]
+    first = {}
+    for i, a, b, content in sorted(found):
+        first.setdefault(content, (i, a, b))
+    left = {}
+    for i, text in texts.items():
+        cut = [False] * len(text)
+        for j, a, b, content in found:
+            if j == i and not (first[content][0] == i and a < first[content][2]):
+                cut[a:b] = [True] * (b - a)
+        for k in range(1, len(text) - 1):
+            cut[k] |= cut[k - 1] and cut[k + 1] and text[k] == "\n"
+        left[i] = "".join(c for c, gone in zip(text, cut, strict=True) if not gone)
+    return left
+
+
+def test_repeated_passages_match_brute_force(spark, documents):
+    r = random.Random(8)
+    pool = [" ".join(prose(9000 + i, r.choice([1, 2, 6, 9, 15, 55]))) for i in range(40)]
+    runs = [[r.choice(pool) for _ in range(r.randrange(1, 12))] for _ in range(12)]
+    texts = {}
+    for i in range(120):
+        own = [" ".join(prose(20000 + 10 * i + k, r.randrange(1, 12))) for k in range(6)]
+        lines = own[:3] + r.choice(runs) + own[3 : 3 + i % 3] + r.choice(runs)[i % 2 :] + own[5:]
+        texts[i] = "\n".join(lines)
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(documents(list(texts.items()))).collect()}
+    expected = _without_repeats(texts)
+    assert sum(expected[i] != texts[i] for i in texts) > 50
+    assert got == expected
+
+
 def test_usual_forms_and_others_are_found(spark, documents):
     text = "é a.b@c.de, 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (736) 555-2678"
     assert personal_data.pattern_spans(text) == [(0, 2, 10), (1, 12, 19), (2, 31, 50), (3, 52, 69)]

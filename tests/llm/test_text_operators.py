@@ -263,6 +263,22 @@ def test_short_gibberish_is_rejected_and_short_prose_kept(spark, documents):
     assert not any(got[i]["base_failed"] for i in range(1000 + 10, 1000 + 50))
 
 
+def test_texts_under_a_wrong_language_are_rejected(spark):
+    # Two languages made up for this test, each with syllables of its own, and a rare third one.
+    syllables = {"aa": "ka to mi re sun dal for".split(), "bb": "sch ung hei ver zu ein lich".split(), None: "xo pu qa".split()}
+
+    def text(lang: str | None, seed: int) -> str:
+        r = random.Random(seed)
+        return " ".join("".join(r.choice(syllables[lang]) for _ in range(r.randrange(1, 4))) for _ in range(r.randrange(30, 120)))
+
+    rows = [(i, text(lang, i), lang) for i in range(800) for lang in [None if i % 100 == 0 else "aa" if i % 3 else "bb"]]
+    rows += [(1000 + i, text("aa" if i % 2 else "bb", 1000 + i), "bb" if i % 2 else "aa") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality.fit_models(docs).languages == ["aa", "bb"]
+    kept = Counter((r["doc_id"] >= 1000, r["kept"]) for r in quality.judge_quality(docs).collect() if not r["base_failed"])
+    assert kept[True, False] >= 0.9 * 20 and kept[False, True] >= 0.95 * (kept[False, True] + kept[False, False])
+
+
 def test_language_model_probabilities_sum_to_one():
     random_codes = np.random.default_rng(2).integers(0, quality.CLASSES**4, 5000)
     grams, n = np.unique(random_codes % 6 + random_codes // 99 % 6 * 32 + random_codes // 9999 % 6 * 1024, return_counts=True)

@@ -22,6 +22,7 @@ from reelhouse.plans import checks as C
 from reelhouse.plans import graph as G
 from reelhouse.plans import history as H
 from reelhouse.plans import kpis as K
+from reelhouse.plans import predictions as P
 from reelhouse.plans import refresh as RF
 from reelhouse.plans import reports as R
 from reelhouse.plans import star
@@ -277,6 +278,21 @@ def anonymised_session_export(spark: SparkSession, root: str, k: int = 5) -> Dat
     return AU.anonymised_session_export(Models(spark, root).enriched, k)
 
 
+def content_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every viewer, the ``k`` unseen episodes that similar viewers watch most."""
+    return P.content_recommendations(spark, Models(spark, root).enriched, k)
+
+
+def viewer_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The segment of every viewer, by hours, completion, genres, devices and time of day."""
+    return P.viewer_segments(Models(spark, root).enriched, k)
+
+
+def viewing_hours_forecast(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Hours expected per genre for the two weeks from ``as_of`` on, with the error of a trial run."""
+    return P.viewing_hours_forecast(Models(spark, root).enriched, as_of)
+
+
 # -- data quality and reports ------------------------------------------------------------------
 
 def _latest_all(m: Models) -> dict[str, DataFrame]:

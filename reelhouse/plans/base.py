@@ -7,6 +7,8 @@ row per trimmed key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from reelhouse.functions.text import lexicon_score, polarity
@@ -77,11 +79,14 @@ def stage(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def clean_snapshot(
-    stg: DataFrame, feed: str, loaded_at: Column | None = None
+    stg: DataFrame, feed: str, loaded_at: Column | None = None, required: Sequence[str] | None = None
 ) -> DataFrame:
-    """Base rules on rows already restricted to one snapshot: validate, normalise, deduplicate."""
+    """Base rules on rows already restricted to one snapshot: validate, normalise, deduplicate.
+
+    ``required`` replaces the columns that may not be NULL.
+    """
     r = BASE_RULES[feed]
-    valid = require_valid(stg, r["not_null"], r["positive"])
+    valid = require_valid(stg, r["not_null"] if required is None else required, r["positive"])
     norm = normalize_columns(valid, upper=r["upper"], lower=r["lower"], loaded_at=loaded_at)
     return keep_first(norm, [r["key"]], r["order"], exclude=["_loaded_at"])
 

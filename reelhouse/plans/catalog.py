@@ -111,6 +111,39 @@ def match_mentions_by_title(mentions: DataFrame, contents: DataFrame) -> DataFra
     )
 
 
+def _title_clue(words: Column, title: Column) -> Column:
+    """What a text that holds the title must hold as well: its last two words, its only word, or,
+    for a title without letters and digits, its first character."""
+    return (F.when(F.size(words) > 1, F.array_join(F.slice(words, -2, 2), " "))
+            .when(F.size(words) == 1, words[0]).otherwise(F.substring(title, 1, 1)))
+
+
+def titles_in_posts(mentions: DataFrame, contents: DataFrame) -> DataFrame:
+    """Every catalogue episode that a mention names in its text.
+
+    Case, Unicode form and the width of white space don't matter. No letter or digit may touch the
+    title on either side, and titles may overlap. Episodes that share a title count as the one with the
+    smallest id. Returns mention_id, content_id and ``agrees``: whether the mention's own episode is this
+    one, NULL if it has none. Texts meet only titles whose last words they hold, never all of them.
+    """
+    word, symbol = r"[\p{L}\p{Nd}]+", r"[^\p{L}\p{Nd}\s]"
+    titles = (contents.select(normalize_title("title").alias("title"), "content_id").where("title <> ''")
+              .groupBy("title").agg(F.min("content_id").alias("named_id")))
+    titles = titles.withColumn("clue", _title_clue(F.regexp_extract_all("title", F.lit(word), F.lit(0)), F.col("title")))
+    titles = broadcast_if_fits(titles, bound_from=contents.select("title", "title", "content_id"))
+    posts = mentions.select("mention_id", "content_id", normalize_title("mention_text").alias("text"))
+    found = posts.select("mention_id", F.regexp_extract_all("text", F.lit(word), F.lit(0)).alias("words"),
+                         F.regexp_extract_all("text", F.lit(symbol), F.lit(0)).alias("symbols"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(0))),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    clues = F.array_distinct(F.concat("words", pairs, "symbols"))
+    named = found.select("mention_id", F.explode(clues).alias("clue")).join(titles, "clue").select("mention_id", "named_id", "title")
+    # Titles are in lower case, so none can hold the \E that ends the quotation.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), "title", F.lit(r"\E(?![\p{L}\p{Nd}])"))
+    return (named.join(posts, "mention_id").where(F.rlike("text", pattern))
+            .select("mention_id", F.col("named_id").alias("content_id"), (F.col("content_id") == F.col("named_id")).alias("agrees")))
+
+
 def strip_mention_html(mentions: DataFrame) -> DataFrame:
     return mentions.select(
         "mention_id",

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.archive import SnapshotArchive
 from reelhouse.operators.cleaning import keep_first, normalize_columns, require_valid, snapshot_at
 from reelhouse.operators.history import VersionedTable, scd2_history, snapshot_diff
 from reelhouse.plans.base import BASE_RULES, clean_snapshot
@@ -88,3 +89,15 @@ def late_session_report(stg_logs: DataFrame, previous: dt.date, latest: dt.date)
         "session_id", "start_timestamp",
         F.datediff(F.lit(latest), F.to_date("start_timestamp")).cast("long").alias("days_late"),
     )
+
+
+def archive_snapshots(feeds: dict[str, DataFrame], path: str) -> DataFrame:
+    """Add the new days of every feed to its archive under ``path``; one row per feed and archived
+    day tells how many rows it has and how many were stored or removed for it."""
+    report = None
+    for feed, snapshots in feeds.items():
+        archive = SnapshotArchive(snapshots.sparkSession, f"{path}/{feed}")
+        archive.add(snapshots)
+        rows = archive.report().select(F.lit(feed).alias("source"), "*")
+        report = rows if report is None else report.union(rows)
+    return report

@@ -293,6 +293,12 @@ def viewing_hours_forecast(spark: SparkSession, root: str, as_of: dt.date = AS_O
     return P.viewing_hours_forecast(Models(spark, root).enriched, as_of)
 
 
+def completion_propensity_model(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The chance of every session to be completed, by what is known when it starts, with the model's
+    error on the two weeks before ``as_of``, which it was not trained on."""
+    return P.completion_propensity(Models(spark, root).enriched, as_of)
+
+
 # -- data quality and reports ------------------------------------------------------------------
 
 def _latest_all(m: Models) -> dict[str, DataFrame]:
@@ -401,6 +407,13 @@ def match_mentions_by_title(spark: SparkSession, root: str) -> DataFrame:
     return CAT.match_mentions_by_title(m.mentions, m.contents)
 
 
+def titles_in_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every episode that a post names in its text; posts without a mentioned title count too."""
+    m = Models(spark, root)
+    posts = B.clean_snapshot(m.latest("social_media_mentions"), "social_media_mentions", required=["mention_id", "mention_text"])
+    return CAT.titles_in_posts(posts, m.contents)
+
+
 def strip_mention_html(spark: SparkSession, root: str) -> DataFrame:
     return CAT.strip_mention_html(Models(spark, root).mentions)
 
@@ -436,6 +449,13 @@ def users_history(spark: SparkSession, root: str, out_root: str | None = None) -
     return VersionedTable(spark, f"{target}/users_history").commit(df)
 
 
+def snapshot_archive(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The snapshots of all feeds archived as differences under ``out_root`` (default: a fresh folder
+    under the checkpoint root), and what each day added. Days already archived are not stored again."""
+    m = Models(spark, root)
+    return H.archive_snapshots({f: m.stg(f) for f in FEEDS}, out_root or fresh_dir(spark, "snapshot_archive"))
+
+
 def incremental_session_upsert(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The newest snapshot upserted into the sessions table under ``out_root``; a new table starts
     from the previous snapshot, if there is one."""

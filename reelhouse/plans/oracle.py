@@ -46,6 +46,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "series_viewer_dropoff": ("base_contents", "viewing_enriched"),
     "peak_concurrent_sessions": ("base_viewing_logs",),
     "match_mentions_by_title": ("base_contents", "base_social_mentions"),
+    "titles_in_posts": ("base_contents",),
 }
 SESSION_KPIS = (
     "top_original_series", "top_programmes_by_viewers", "top_programmes_by_hours",

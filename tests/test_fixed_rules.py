@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.plans import catalog
 from reelhouse.functions.text import strip_tags
 from reelhouse.operators.quality import QualityCheckError
 from reelhouse.plans import checks, jobs, kpis
@@ -54,3 +55,15 @@ def test_quality_run_raises_on_a_failed_rule(spark, data_dir, monkeypatch):
 def test_sampled_titles_are_repeatable(spark, data_dir):
     first, again = (sorted(map(str, jobs.sample_show_titles(spark, f"{data_dir}/sf0.001").collect())) for _ in range(2))
     assert first and first == again
+
+
+def test_titles_are_found_only_as_whole_words(spark):
+    contents = spark.createDataFrame(
+        [("e2", "Les Ours - S01E01"), ("e1", "les  ours - s01e01"), ("e3", "Ours"), ("e4", "?!"), ("e5", "Été.*"), ("e6", ""), ("e7", None)],
+        "content_id string, title string")
+    mentions = spark.createDataFrame([
+        ("m1", "e1", "J'adore LES OURS\t- S01E01, encore les ours - S01E01"), ("m2", None, "Les Ours - S01E011 et oursons"),
+        ("m3", "e9", "Quoi ?!"), ("m4", None, "E\u0301te\u0301.* enfin"), ("m5", None, "été chaud"), ("m6", None, ""), ("m7", None, None)],
+        "mention_id string, content_id string, mention_text string")
+    got = {tuple(r) for r in catalog.titles_in_posts(mentions, contents).collect()}
+    assert got == {("m1", "e1", True), ("m1", "e3", False), ("m2", "e3", None), ("m3", "e4", False), ("m4", "e5", None)}

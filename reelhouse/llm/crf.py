@@ -1,6 +1,6 @@
 """A linear-chain conditional random field over word shapes, in numpy.
 
-A word's features score its own label and those of its neighbours; label pairs score transitions.
+A word's features score its own label and those of the words around it; label pairs score transitions.
 Sequences are padded matrices of word numbers, so each distinct word is looked at once.
 """
 
@@ -10,6 +10,9 @@ import numpy as np
 
 from reelhouse.llm import tokens
 
+#: How far a word's features reach, in words.
+REACH = 2
+
 _FORM = np.arange(256, dtype=np.uint8)
 _FORM[48:58], _FORM[65:91], _FORM[97:123], _FORM[128:] = ord("0"), ord("A"), ord("a"), ord("a")
 
@@ -34,20 +37,26 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
+def _around(rows: np.ndarray) -> list[np.ndarray]:
+    """The words from ``REACH`` places after each place to as many before it; -1 beyond either end."""
+    padded = np.pad(rows, ((0, 0), (REACH, REACH)), constant_values=-1)
+    return [padded[:, k : k + rows.shape[1]] for k in range(2 * REACH, -1, -1)]
+
+
 class Crf:
-    """Weights of known features for the labels of the word before, at, and after them."""
+    """Weights of known features for the labels of words up to ``REACH`` places away."""
 
     def __init__(self, labels: int):
         self.labels, self.known = labels, np.empty(0, np.uint64)
-        self.near = np.zeros((3, 1, labels))
+        self.near = np.zeros((2 * REACH + 1, 1, labels))
         self.next = np.zeros((labels, labels))
 
     def word_scores(self, features: np.ndarray) -> np.ndarray:
         """Summed weights of each word; the last row, all zero, serves as padding."""
         at = np.minimum(np.searchsorted(self.known, features), len(self.known) - 1)
         at = np.where(self.known[at] == features, at, len(self.known))
-        weights = np.concatenate([self.near, np.zeros((3, 1, self.labels))], axis=1).astype(np.float32)
-        out = np.zeros((3, len(features) + 1, self.labels), np.float32)
+        weights = np.concatenate([self.near, np.zeros((2 * REACH + 1, 1, self.labels))], axis=1).astype(np.float32)
+        out = np.zeros((2 * REACH + 1, len(features) + 1, self.labels), np.float32)
         for column in at.T:
             out[:, :-1] += weights[:, column]
         return out
@@ -55,9 +64,7 @@ class Crf:
     @staticmethod
     def scores(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Label scores by sequence and place; -1 in ``rows`` is padding."""
-        edge = np.full((len(rows), 1), -1)
-        return (words[1][rows] + words[0][np.concatenate([rows[:, 1:], edge], 1)]
-                + words[2][np.concatenate([edge, rows[:, :-1]], 1)])
+        return sum(words[k][at] for k, at in enumerate(_around(rows)))
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best label sequence of each row (Viterbi)."""
@@ -89,9 +96,8 @@ class Crf:
         has = np.zeros((len(features) + 1, len(self.known)))
         has[np.arange(len(features))[:, None], at.reshape(features.shape)] = 1
         real = rows >= 0
-        edge = np.full((len(rows), 1), -1)
-        around = [np.concatenate([rows[:, 1:], edge], 1), rows, np.concatenate([edge, rows[:, :-1]], 1)]
-        self.near = np.zeros((3, len(self.known), k))
+        around = _around(rows)
+        self.near = np.zeros((len(around), len(self.known), k))
         truth = np.eye(k)[gold] * real[:, :, None]
         pairs = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
         both = real[:, 1:] & real[:, :-1]
@@ -111,7 +117,7 @@ class Crf:
             joint = np.exp(a[:, :-1, :, None] + self.next + (e + b)[:, 1:, None] - total[:, None, None, None])
             error = truth - chance
             g_near = np.zeros_like(self.near)
-            for o in range(3):
+            for o in range(len(around)):
                 sums = np.zeros((len(has), k))
                 np.add.at(sums, around[o], error)
                 g_near[o] = has.T @ sums

@@ -25,6 +25,9 @@ KINDS = ["email", "ip", "card", "phone"]
 PART_WORDS, SHARED_WORDS = 128, 64
 #: A contact counts only where it is this far from a cut; one of up to 32 words is so in some part.
 EDGE_WORDS = SHARED_WORDS // 4
+MOST_CONTACT_WORDS = 12
+#: Words that the labelled table uses less often count by their shape only, so names and hosts are not learned by heart.
+FEWEST_USES = 4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,6 +35,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
+_NUMBER = re.compile(r"[+(]*[0-9](?:.*[0-9])?", re.S)
+_SPELLED = re.compile(r".*(?:\.|\bdot\b\W*)\w[\w-]*", re.S | re.I)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,13 +75,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def plausible(kind: int, text: str) -> bool:
-    """Whether a span that the model found has what its kind needs: enough digits, or an at and a dot."""
-    digits = len(_DIGITS.findall(text))
-    if kind == 0:
-        return bool(re.search(r"@|\bat\b", text, re.I) and re.search(r"\.\w|\bdot\b", text, re.I))
-    least, most = ((4, 12), (13, 19), (8, 15))[kind - 1]
-    return least <= digits <= most
+def contact_in(kind: int, text: str) -> tuple[int, int] | None:
+    """Where in a span that the model found the contact lies, without words before or after it.
+
+    An address ends with the name after its last dot, a number with its last digit. None if the span
+    lacks what its kind needs (enough digits, or an at and a dot) or has more words than any contact.
+    """
+    m = (_NUMBER if kind else _SPELLED).search(text)
+    if not m or len(m[0].split()) > MOST_CONTACT_WORDS:
+        return None
+    if kind:
+        least, most = ((4, 12), (13, 19), (8, 15))[kind - 1]
+        return m.span() if least <= len(_DIGITS.findall(m[0])) <= most else None
+    return m.span() if re.search(r"@|\bat\b", m[0], re.I) else None
 
 
 def read_labelled(lines: list[str]) -> tuple[list[list[str]], list[list[int]]]:
@@ -104,8 +115,12 @@ def train(lines: list[str]) -> Crf:
     real = at < np.diff(w.bounds)[:, None]
     gold = np.zeros(real.shape, np.int64)
     gold[real] = np.concatenate(labels)
+    features = word_features(t, w)
+    _, number, times = np.unique(features[:, 0], return_inverse=True, return_counts=True)
+    rare = times[number] < FEWEST_USES
+    features[rare, 0] = features[rare, 1]
     model = Crf(1 + 2 * len(KINDS))
-    model.fit(word_features(t, w), np.where(real, w.bounds[:-1, None] + at, -1), gold)
+    model.fit(features, np.where(real, w.bounds[:-1, None] + at, -1), gold)
     for k in range(len(KINDS)):
         allowed = [1 + 2 * k, 2 + 2 * k]
         model.next[[i for i in range(model.labels) if i not in allowed], 2 + 2 * k] = -1e4
@@ -168,9 +183,10 @@ def _search(broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     points = np.concatenate([[0], np.cumsum((t.data & 0xC0) != 0x80)])
                     for kind, a, b in spans:
                         i = int(np.searchsorted(t.offsets, a, "right")) - 1
-                        if not plausible(kind, t.data[a:b].tobytes().decode("utf-8", "replace")):
+                        within = contact_in(kind, t.data[a:b].tobytes().decode("utf-8", "replace"))
+                        if within is None:
                             continue
-                        a, b = (int(points[x] - points[t.offsets[i]]) for x in (a, b))
+                        a, b = (int(points[a] - points[t.offsets[i]]) + x for x in within)
                         if all(b <= s or a >= e for _, s, e in base[i]):
                             added[i].append((kind, a, b))
                 kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))

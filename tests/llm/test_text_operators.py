@@ -238,6 +238,46 @@ def test_contacts_are_found_whole_anywhere_in_a_long_line(spark, documents):
         assert [(s["start"], s["end"]) for s in r["added"]] == [(start, start + len("bob dot ray at example dot org"))], r["doc_id"]
 
 
+def test_contacts_with_new_names_in_new_sentences_are_found(spark, documents):
+    # All contacts are made up for this test. None of their names, hosts and numbers is in the labelled table.
+    r = random.Random(21)
+    names, hosts = "mia noah olga pedro quentin rosa sven tara ugo vera".split(), "library bakery riverside northfield studio".split()
+    before = ["please reach", "for tickets ask", "reply to", "you may also try", "bookings through", "my cousin uses"]
+    after = ["if it rains", "before Friday", "for more details.", "when you arrive", ""]
+
+    def digits(n: int) -> str:
+        return "".join(r.choice("0123456789") for _ in range(n))
+
+    def name() -> str:
+        return r.choice(names)
+
+    forms = [
+        (0, lambda: f"{name()} at {r.choice(hosts)} dot {r.choice(['org', 'com', 'fr'])}"),
+        (0, lambda: f"{name()} dot {name()} at {r.choice(hosts)} dot net"),
+        (0, lambda: f"{name()} [at] {r.choice(hosts)} [dot] org"),
+        (1, lambda: " dot ".join(str(r.randrange(256)) for _ in range(4))),
+        (1, lambda: "[.]".join(str(r.randrange(256)) for _ in range(4))),
+        (2, lambda: r.choice("./_").join(["4" + digits(3), digits(4), digits(4), digits(4)])),
+        (3, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        (3, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
+        (3, lambda: f"0{digits(1)} {digits(2)} {digits(2)} {digits(2)} {digits(2)}"),
+    ]
+    rows, wanted = [], {}
+    for i in range(900):
+        kind, form = forms[i % len(forms)]
+        start, contact = r.choice(before) + " ", form()
+        rows.append((i, f"{start}{contact} {r.choice(after)}"))
+        wanted[i] = (kind, len(start), len(start) + len(contact))
+    found = Counter()
+    for row in personal_data.find_personal_data(documents(rows)).collect():
+        found[row["doc_id"] % len(forms)] += wanted[row["doc_id"]] in [tuple(s) for s in row["base"] + row["added"]]
+    assert all(found[i] >= 85 for i in range(len(forms))), found
+    by_kind = Counter()
+    for i, (kind, _) in enumerate(forms):
+        by_kind[kind] += found[i] / sum(k == kind for k, _ in forms)
+    assert all(by_kind[kind] >= 90 for kind in range(4)), by_kind
+
+
 def test_quality_counts_match_plain_python(spark, documents):
     rows = [(100 + i, " ".join(prose(i, 80))) for i in range(40)] + [(90, "same line\nsame line\n\n" * 30), (91, "a#b $ é"), *ODD]
     for r in quality.judge_quality(documents(rows).where("doc_id is not null and doc_id <> 7")).collect():

@@ -7,10 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import catalog
 from reelhouse.functions.text import strip_tags
 from reelhouse.operators.quality import QualityCheckError
-from reelhouse.plans import checks, jobs, kpis
+from reelhouse.plans import catalog, checks, jobs, kpis
 from reelhouse.streaming.jobs import hourly_mention_sentiment
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.storagelevel import StorageLevel
 
 from reelhouse.operators.history import VersionedTable
 
@@ -34,17 +35,22 @@ def row_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> Data
 
     Repeated rows count singly. NULLs equal each other, and so do doubles within the relative
     ``tolerance``. Rows equal to the last bit cancel out in one grouping; only what is left is paired up
-    by its other columns, in the order of its doubles.
+    by its other columns, in the order of its doubles. Those columns take part as two 64-bit hashes, so
+    that wide rows are never shuffled.
     """
     doubles = [f.name for f in new.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     others = [c for c in new.columns if c not in doubles]
-    sides = old.select(*new.columns, F.lit(-1).alias("__side")).union(new.select("*", F.lit(1).alias("__side")))
-    left = sides.groupBy(*new.columns).agg(F.sum("__side").alias("__net")).where("__net <> 0")
-    rows = left.withColumn("__new", F.col("__net") > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.abs("__net").cast("int"))))
-    order = Window.partitionBy(*others, "__new").orderBy(*doubles, "__copy")
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    values = [F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in others]), *others] if others else [F.lit(0)]
+    key = [F.xxhash64(*values).alias("__h1"), F.xxhash64(F.lit(1), *values).alias("__h2")]
+    sides = old.select(*key, *doubles, F.lit(-1).alias("__side")).union(new.select(*key, *doubles, F.lit(1).alias("__side")))
+    left = sides.groupBy("__h1", "__h2", *doubles).agg(F.sum("__side").alias("__net")).where("__net <> 0")
+    rows = (left.repartition("__h1", "__h2").withColumn("__new", F.col("__net") > 0)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.abs("__net").cast("int")))))
+    order = Window.partitionBy("__h1", "__h2", "__new").orderBy(*doubles, "__copy")
     sides = [F.max(F.when(F.col("__new") == is_new, F.struct(F.lit(1), *doubles))).alias(name)
              for name, is_new in (("__n", True), ("__o", False))]
-    pairs = rows.withColumn("__at", F.row_number().over(order)).groupBy(*others, "__at").agg(*sides)
+    pairs = rows.withColumn("__at", F.row_number().over(order)).groupBy("__h1", "__h2", "__at").agg(*sides)
     equal = F.col("__n").isNotNull() & F.col("__o").isNotNull()
     for c in doubles:
         n, o = F.col(f"__n.{c}"), F.col(f"__o.{c}")
@@ -70,19 +76,29 @@ class PartedTable:
         folders = [f"{self.path}/data/version={e['version']}/__part={e['part']}" for e in entries]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def update(self, rows: DataFrame, part: Column | None = None) -> Changes:
+    def update(self, rows: DataFrame, part: Column | None = None, together: bool = False) -> Changes:
         """Bring the table to the state ``rows``, replacing the parts whose rows changed.
 
         ``part`` names the part of a row (a short text without separators, such as a date; NULL is a
-        part of its own). Without it the table is one part. The number of parts, not of rows, bounds
-        what the driver sees.
+        part of its own). Without it the table is one part, whose rows are kept while it is compared and
+        written. The number of parts, not of rows, bounds what the driver sees. ``together``
+        says that rows of a part already lie together, as when they come from a table with the same parts;
+        others are shuffled by part first, so that every part has few files.
         """
+        if part is not None:
+            return self._update(rows, part, together)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._update(rows, F.lit("all"), together)
+        finally:
+            rows.unpersist()
+
+    def _update(self, rows: DataFrame, part: Column, together: bool) -> Changes:
         version = self.manifest.current()
         entries = [] if version is None else self.manifest.read().collect()
         old = {e["part"]: e for e in entries if e["part"] is not None}
         before = sum(e["rows"] for e in old.values())
-        named = F.coalesce(part.cast("string"), F.lit("none")) if part is not None else F.lit("all")
-        marked = rows.withColumn("__part", named)
+        marked = rows.withColumn("__part", F.coalesce(part.cast("string"), F.lit("none")))
         checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
         new = {e["part"]: e for e in marked.groupBy(F.col("__part").alias("part")).agg(
             F.count(F.lit(1)).alias("rows"), checksum.alias("checksum")).collect()}
@@ -92,7 +108,8 @@ class PartedTable:
             return Changes(before, 0, 0, before)
         target = (version if version is not None else -1) + 1
         if differ:
-            (marked.where(F.col("__part").isin(differ)).hint("rebalance", "__part").write.mode("overwrite")
+            changed = marked.where(F.col("__part").isin(differ))
+            ((changed if together else changed.hint("rebalance", "__part")).write.mode("overwrite")
              .partitionBy("__part").parquet(f"{self.path}/data/version={target}"))
         written = [{"part": p, "version": target, "rows": new[p]["rows"], "checksum": new[p]["checksum"]} for p in differ]
         if gone:

@@ -30,9 +30,9 @@ def refresh_warehouse(spark: SparkSession, models: Models, out_root: str, as_of:
         materialize_table(spark, models.base(feed).drop("_loaded_at"), f"{root}/cleaned", name) for name, feed in BASE.items())
     report = []
 
-    def publish(name: str, rows: DataFrame, part=None) -> DataFrame:
+    def publish(name: str, rows: DataFrame, part=None, together=False) -> DataFrame:
         table = PartedTable(spark, f"{root}/{name}")
-        changes = table.update(rows, part)
+        changes = table.update(rows, part, together)
         report.append((name, changes.before, changes.added, changes.removed, changes.after))
         return table.read()
 
@@ -44,6 +44,6 @@ def refresh_warehouse(spark: SparkSession, models: Models, out_root: str, as_of:
     publish("dim_series", star.dim_series(contents, enriched))
     publish("dim_devices", star.dim_devices(logs))
     publish("dim_date", star.dim_date(spark))
-    publish("fct_viewings", star.fct_viewings(enriched, contents), F.col("date_fk"))
+    publish("fct_viewings", star.fct_viewings(enriched, contents), F.col("date_fk"), together=True)
     return spark.createDataFrame(
         report, "table_name string, rows_before long, rows_added long, rows_removed long, rows_after long")

@@ -28,6 +28,15 @@ def test_row_changes_count_repeats_and_near_doubles(spark):
     assert tuple(row_changes(old, old).first()) == (0, 0)
 
 
+def test_row_changes_shuffle_no_wide_columns(spark):
+    old = spark.createDataFrame([("a", None, 1.0), (None, "a", 1.0)], "k string, text string, x double")
+    new = spark.createDataFrame([("a", None, 1.0), ("a", None, 1.0)], old.schema)
+    changes = row_changes(old, new)
+    assert tuple(changes.first()) == (1, 1)
+    shuffles = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("text#" in line for line in shuffles)
+
+
 def test_update_replaces_only_changed_parts(spark, scratch, monkeypatch):
     table = PartedTable(spark, f"{scratch}/t")
     first = spark.createDataFrame([("a", D1, 1.0), ("a", D1, 1.0), ("b", D2, 2.0), ("c", None, 3.0)], SCHEMA)

@@ -61,11 +61,15 @@ def series_incidence(S: DataFrame, names_bytes: int | None = None) -> DataFrame:
 
 
 def neighbour_counts(incidence: DataFrame) -> DataFrame:
-    """(series_name, degree): distinct other series watched by the series' users."""
+    """(series_name, degree): distinct other series watched by the series' users.
+
+    Both sides of the join grow with the users, and a bitmap takes 4 KB, far more than the planner
+    assumes. So it is a merge join, which never collects a side for a broadcast.
+    """
     per_user = incidence.groupBy("user_id", F.bitmap_bucket_number("idx").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("idx")).alias("bits")
     )
-    reach = incidence.select("user_id", "series_name").join(per_user, "user_id").groupBy(
+    reach = incidence.select("user_id", "series_name").join(per_user.hint("merge"), "user_id").groupBy(
         "series_name", "bucket"
     ).agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
     return reach.groupBy("series_name").agg((F.sum("n") - 1).cast("long").alias("degree"))

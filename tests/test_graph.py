@@ -56,6 +56,13 @@ def test_pagerank_and_degree_match_brute_force(spark, seed):
         assert got_deg[s] == degree, s
 
 
+def test_neighbour_counts_broadcast_no_viewers(spark):
+    pairs = spark.createDataFrame([("u1", "a", 1), ("u1", "b", 2), ("u2", "b", 2)], "user_id string, series_name string, idx long")
+    counts = neighbour_counts(pairs)
+    assert {tuple(r) for r in counts.collect()} == {("a", 1), ("b", 1)}
+    assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def brute_force_components(pairs, min_shared):
     series = sorted({s for _, s in pairs})
     viewers = {s: {u for u, t in pairs if t == s} for s in series}

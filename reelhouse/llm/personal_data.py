@@ -35,7 +35,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
-_NUMBER = re.compile(r"[+(]*[0-9](?:.*[0-9])?", re.S)
+_NUMBER = re.compile(r"(?<![+(])[+(]*+[0-9](?:.*[0-9])?", re.S)
+#: Only matched from the start: a search would go through a text without a dot again from every place.
 _SPELLED = re.compile(r".*(?:\.|\bdot\b\W*)\w[\w-]*", re.S | re.I)
 
 
@@ -81,7 +82,7 @@ def contact_in(kind: int, text: str) -> tuple[int, int] | None:
     An address ends with the name after its last dot, a number with its last digit. None if the span
     lacks what its kind needs (enough digits, or an at and a dot) or has more words than any contact.
     """
-    m = (_NUMBER if kind else _SPELLED).search(text)
+    m = _NUMBER.search(text) if kind else _SPELLED.match(text)
     if not m or len(m[0].split()) > MOST_CONTACT_WORDS:
         return None
     if kind:

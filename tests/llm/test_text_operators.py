@@ -9,6 +9,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -238,6 +239,13 @@ def test_contacts_are_found_whole_anywhere_in_a_long_line(spark, documents):
         assert [(s["start"], s["end"]) for s in r["added"]] == [(start, start + len("bob dot ray at example dot org"))], r["doc_id"]
 
 
+def test_long_spans_without_a_contact_are_read_once():
+    began = time.process_time()
+    assert personal_data.contact_in(0, "plain " * 40_000) is None
+    assert personal_data.contact_in(3, "(" * 200_000) is None
+    assert time.process_time() - began < 5
+
+
 def test_contacts_with_new_names_in_new_sentences_are_found(spark, documents):
     # All contacts are made up for this test. None of their names, hosts and numbers is in the labelled table.
     r = random.Random(21)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import random
 import re
 import time
@@ -327,6 +328,45 @@ def test_texts_under_a_wrong_language_are_rejected(spark):
     assert kept[True, False] >= 0.9 * 20 and kept[False, True] >= 0.95 * (kept[False, True] + kept[False, False])
 
 
+def ordered_prose(seed: int, n: int) -> list[str]:
+    """Made-up prose in which each word allows only a few next ones."""
+    r, at, out = random.Random(seed), seed % 400, []
+    for _ in range(n):
+        out.append(f"{'bcdfglmnpr'[at % 10]}a{'stvkz'[at // 10 % 5]}o{'lnrstmdp'[at // 50]}")
+        at = (at * 7 + r.choice((1, 5, 11, 60))) % 400
+    return out
+
+
+@pytest.mark.parametrize("partition_words", [5_000_000, 5_000])
+def test_texts_with_shuffled_words_are_rejected(spark, documents, monkeypatch, partition_words):
+    # The shuffled texts are deliberately broken for this test.
+    monkeypatch.setattr(quality, "PARTITION_WORDS", partition_words)
+    rows = [(i, " ".join(ordered_prose(i, 60 + i % 150))) for i in range(600)]
+    for i in range(1000, 1040):
+        words = ordered_prose(i, 60 + i % 150)
+        random.Random(i).shuffle(words)
+        rows.append((i, " ".join(words)))
+    got = [r for r in quality.judge_quality(documents(rows)).collect() if not r["base_failed"]]
+    kept = Counter((r["doc_id"] >= 1000, r["kept"]) for r in got)
+    assert kept[True, False] >= 0.9 * 40 and kept[False, True] >= 0.95 * 600, kept
+
+
+def test_context_gains_match_plain_kneser_ney():
+    r = random.Random(3)
+    pairs = [(r.randrange(12), int(r.paretovariate(0.7)) % 40) for _ in range(900)] + [(99, 1)]
+    letters = {w: math.log((w + 1) / 900) for w in range(40)}
+    seen = Counter(Counter(pairs).values())
+    y = seen[1] / (seen[1] + 2 * seen[2])
+    discount = [0, *(c - (c + 1) * y * seen[c + 1] / seen[c] for c in (1, 2, 3))]
+    got = quality.context_gains(*(np.array(x, np.uint32) for x in zip(*pairs, strict=True)), np.array([letters[w] for _, w in pairs]))
+    for i, (context, word) in enumerate(pairs):
+        others = Counter(w for k, (c, w) in enumerate(pairs) if c == context and k != i)
+        by_letters, total = math.exp(letters[word]), sum(others.values())
+        spared = sum(discount[min(n, 3)] for n in others.values())
+        expected = (others[word] - discount[min(others[word], 3)] + spared * by_letters) / total if total else by_letters
+        assert got[i] == pytest.approx(math.log(expected) - letters[word], abs=1e-6)
+
+
 def test_language_model_probabilities_sum_to_one():
     random_codes = np.random.default_rng(2).integers(0, quality.CLASSES**4, 5000)
     grams, n = np.unique(random_codes % 6 + random_codes // 99 % 6 * 32 + random_codes // 9999 % 6 * 1024, return_counts=True)

@@ -441,11 +441,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
              F.percentile_approx("variance", 0.5, 1000).alias("usual"))
         .select(F.col("lang").alias("band"), F.expr("q[0]").alias("low"), F.expr("q[1]").alias("high"), "usual"),
         "bands")
-    reach = f"greatest({BAND_RANGES} * (high - low), {BAND_ERRORS} * sqrt(usual / n_read))"
+    # Spark may divide before it looks at base_failed, also for texts without words.
+    reach = f"greatest({BAND_RANGES} * (high - low), {BAND_ERRORS} * sqrt(usual / greatest(n_read, 1)))"
     return (measured.join(bands, F.expr("lang <=> band"), "left")
             .withColumn("kept", F.expr(
                 f"not base_failed and letter_perplexity between low - {reach} and high + {reach} "
-                f"and context_gain >= -{GAIN_ERRORS} / sqrt(n_words)"))
+                f"and context_gain >= -{GAIN_ERRORS} / sqrt(greatest(n_words, 1))"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     F.coalesce("kept", F.lit(False)).alias("kept"),
                     F.expr("letter_perplexity - gain / greatest(n_read, 1)").alias("log_perplexity"), "context_gain"))

@@ -300,6 +300,12 @@ def test_quality_counts_match_plain_python(spark, documents):
         assert r["kept"] == (r["doc_id"] >= 100)
 
 
+def test_texts_without_words_are_judged_among_others(spark, documents):
+    rows = [(i, " ".join(prose(i, 80))) for i in range(40)] + [(100, None), (101, ""), (102, " \n")]
+    got = {r["doc_id"]: (r["n_words"], r["base_failed"], r["kept"]) for r in quality.judge_quality(documents(rows)).collect()}
+    assert got == {i: (80, False, True) if i < 100 else (0, True, False) for i, _ in rows}
+
+
 def test_short_gibberish_is_rejected_and_short_prose_kept(spark, documents):
     # All texts are made up for this test; the gibberish is deliberate.
     known = ("the river runs past old houses and children play near water while their parents talk about dinner "
